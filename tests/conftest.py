@@ -17,6 +17,12 @@ TABLES = (
 )
 
 
+@pytest.fixture(scope="session")
+def data_dirs() -> dict[str, str]:
+    root = data_root()
+    return {name: os.path.join(root, name) for name in ("sf0.001", "odd")}
+
+
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
     root = os.environ.get("TEST_DATA_DIR")
@@ -65,7 +71,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
