@@ -45,6 +45,11 @@ def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions(spark, data_dir).select("partition", "offset", "account_id", "amount", "transaction_time")
 
 
+def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed and null transaction messages, each once: ``partition, offset, value``."""
+    return decoded(spark, data_dir).quarantine.select("partition", "offset", "value")
+
+
 def hourly_spend(txns: DataFrame) -> DataFrame:
     """Spend per account and UTC hour: ``account_id, log_ts, amount``.
 
@@ -193,6 +198,11 @@ WITH m AS (
 SELECT * FROM t WHERE account_id IS NOT NULL AND amount IS NOT NULL AND transaction_time IS NOT NULL
 """
 
+TRANSACTION_QUARANTINE_SQL = f"""
+SELECT DISTINCT m.partition, m."offset", m.value FROM txn_topic m
+ANTI JOIN ({VALID_TRANSACTIONS_SQL}) v ON m.partition = v.partition AND m."offset" = v."offset"
+"""
+
 DECODED_TRANSACTIONS_SQL = f"""
 SELECT partition, "offset", account_id, amount, transaction_time FROM ({VALID_TRANSACTIONS_SQL})
 """
