@@ -88,24 +88,22 @@ def flag_late(
     base = df.withColumn("_arrive", arrive).withColumn(
         "_start", ev - F.pmod(ev, F.lit(length))
     )
-    # A row with event time e closes every window whose start is at most e - delay - length.
+    # A row with event time e closes every window whose start is at most
+    # e - delay - length. One pass lists, per window start, both the windows
+    # rows fall in and the first arrival that closes each window.
     closed_upto = ev - F.lit(delay + length)
-    closers = (
-        base.where(F.col(event_col).isNotNull())
-        .select((closed_upto - F.pmod(closed_upto, F.lit(length))).alias("_k"), "_arrive")
-        .groupBy("_k")
-        .agg(F.min("_arrive").alias("_first"))
-    )
-    starts = base.select(F.col("_start").alias("_k")).where(F.col("_k").isNotNull()).distinct().select(
-        "_k", F.lit(None).cast(closers.schema["_first"].dataType).alias("_first")
-    )
+    arrive_type = base.select("_arrive").schema["_arrive"].dataType
+    marks = base.where(F.col(event_col).isNotNull()).select(
+        F.explode(
+            F.array(
+                F.struct(F.col("_start").alias("_k"), F.lit(None).cast(arrive_type).alias("_first")),
+                F.struct((closed_upto - F.pmod(closed_upto, F.lit(length))).alias("_k"), F.col("_arrive").alias("_first")),
+            )
+        ).alias("_m")
+    ).select("_m._k", "_m._first")
+    per_start = marks.groupBy("_k").agg(F.min("_first").alias("_first"))
     suffix = Window.orderBy(F.col("_k").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    first_close = (
-        starts.unionByName(closers)
-        .select("_k", F.min("_first").over(suffix).alias("_closed_by"))
-        .groupBy("_k")
-        .agg(F.min("_closed_by").alias("_closed_by"))
-    )
+    first_close = per_start.select("_k", F.min("_first").over(suffix).alias("_closed_by"))
     flagged = base.join(first_close, base["_start"] == first_close["_k"], "left").withColumn(
         flag_name, F.coalesce(F.col("_arrive") > F.col("_closed_by"), F.lit(False))
     )
