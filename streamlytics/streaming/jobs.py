@@ -144,3 +144,39 @@ def start_append(df: DataFrame, path: str, checkpoint: str,
                  trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Append a stream's rows to Parquet files; the file sink's log makes it exactly once."""
     return _start(df, checkpoint, "append", path=path, trigger=trigger)
+
+
+def start_spend_report_bounded(topic: DataFrame, path: str, checkpoint: str, delay: str = "5 seconds",
+                               trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Hourly spend with a watermark on transaction time, each hour emitted once when it closes.
+
+    Closed hours free their state; transactions arriving after the watermark
+    passed their hour are dropped. Copies of a message share its transaction
+    time, so they are removed within the same watermark.
+    """
+    decoded = decode_transactions(topic, dedupe=False)
+    valid = decoded.valid.withWatermark("transaction_time", delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+    hourly = valid.groupBy(F.window("transaction_time", "1 hour").alias("_w"), "account_id").agg(
+        F.sum("amount").alias("amount")
+    ).select("account_id", F.col("_w.start").alias("log_ts"), "amount")
+    return _start(hourly, checkpoint, "append", path=path, trigger=trigger)
+
+
+def start_route_transactions(topic: DataFrame, path: str, checkpoint: str,
+                             trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Route each micro-batch of transactions to ``branch=small|large|regular`` folders.
+
+    The batch is written once, partitioned by branch, so the input is read
+    once for all three outputs; a replayed batch overwrites its own folder.
+    """
+    from streamlytics.plans.transactions import branch_of
+
+    decoded = decode_transactions(topic, dedupe=False)
+    routed = decoded.valid.select("partition", "offset", "account_id", "amount", branch_of(F.col("amount")).alias("branch"))
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        batch.dropDuplicates(["partition", "offset"]).write.mode("overwrite").partitionBy("branch").parquet(
+            f"{path}/batch_id={epoch}"
+        )
+
+    return _start(routed, checkpoint, "append", sink=sink, trigger=trigger)

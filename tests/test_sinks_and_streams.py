@@ -115,3 +115,34 @@ def test_inactivity_stream_with_disorder_equals_batch(spark, scratch_dir):
     got = sorted(tuple(r) for r in out.where("key >= 0").select("key", "count", "emit_time").collect())
     want = sorted(tuple(r) for r in inactivity_counts(df, ["key"], "ts", ["ts", "seq"]).collect())
     assert got == want
+
+
+def test_bounded_spend_stream_lies_between_on_time_and_all(spark, data_dirs, scratch_dir):
+    from streamlytics.plans.transactions import hourly_spend, late_transactions, transactions
+
+    data_dir = data_dirs["sf0.001"]
+    topic = spark.read.parquet(f"{data_dir}/txn_topic.parquet")
+    # Replay in arrival order, in three pieces; the last piece ends with a
+    # made-up far-future transaction that closes every hour, removed below.
+    end = spark.createDataFrame(
+        [(None, b"-1,0,2100-01-01 00:00:00", "end", 0, 0, datetime(2100, 1, 1), 0)], topic.schema
+    )
+    order = F.unix_micros("timestamp")
+    bounds = topic.select(order.alias("o")).approxQuantile("o", [1 / 3, 2 / 3], 0.0)
+    pieces = [topic.where(order <= bounds[0]), topic.where((order > bounds[0]) & (order <= bounds[1])),
+              topic.where(order > bounds[1]).unionByName(end)]
+    inbox, out, ckpt = (os.path.join(scratch_dir, n) for n in ("inbox", "out", "ckpt"))
+    for run in ([0, 1], [2]):
+        for i in run:
+            pieces[i].coalesce(1).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        jobs.start_spend_report_bounded(stream, out, ckpt, trigger={"availableNow": True}).awaitTermination()
+    got = {(r.account_id, r.log_ts): r.amount for r in spark.read.parquet(out).where("account_id >= 0").collect()}
+    txns = transactions(spark, data_dir)
+    on_time = {(r.account_id, r.log_ts): r.amount
+               for r in hourly_spend(late_transactions(txns).where(~F.col("is_late"))).collect()}
+    everything = {(r.account_id, r.log_ts): r.amount for r in hourly_spend(txns).collect()}
+    assert set(on_time) <= set(got) <= set(everything)
+    for key, amount in got.items():
+        low, high = sorted((on_time.get(key, 0), everything[key]))
+        assert low <= amount <= high or on_time.get(key) is None
