@@ -1,6 +1,6 @@
 """Word-count jobs over the text-line feed (``line_id, origin, arrival_ts, line``).
 
-Two tokenizers are in use, as in the original jobs:
+Two tokenizers are in use:
 
 * the batch word count lower-cases and splits at runs of non-word
   characters, dropping empty tokens (:func:`word_tokens`);

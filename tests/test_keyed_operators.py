@@ -97,7 +97,7 @@ def test_flag_late_matches_brute_force(spark):
 
 
 def test_spend_report_golden(spark):
-    # The original job's only assertion: ten transactions in one hour, five totals.
+    # Golden case of the spend report: ten transactions in one hour give five totals.
     rows = [(1, 188, "00:12"), (2, 374, "00:47"), (3, 112, "00:36"), (4, 478, "00:03"), (5, 208, "00:08"),
             (1, 379, "00:53"), (2, 351, "00:32"), (3, 320, "00:31"), (4, 259, "00:19"), (5, 273, "00:42")]
     df = spark.createDataFrame(
