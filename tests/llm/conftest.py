@@ -1,0 +1,22 @@
+"""Tables for the tests of text operators."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+
+@pytest.fixture(scope="session")
+def folders() -> list[str]:
+    root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return [os.path.join(root, name) for name in ("sf0.001", "odd")]
+
+
+def rows(folder: str, sql: str) -> list[tuple]:
+    """Rows of a query over a folder's text tables, by DuckDB."""
+    con = duckdb.connect()
+    for name in ("documents", "benchmark", "embeddings", "labels", "pages"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    return con.execute(sql).fetchall()
