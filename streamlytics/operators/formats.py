@@ -103,11 +103,36 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
 
 # --- clicks: JSON ``{"timestamp": "dd-MM-yyyy hh:mm:ss:SSS", "page": ...}`` ---
 
-CLICK_SCHEMA = "timestamp STRING, page STRING, _corrupt STRING"
 CLICK_TIME = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{3})\z"
-# A string field holding a JSON number, boolean, object or array is the wrong type.
-_NON_STRING_PAGE = r'"page"\s*:\s*[-0-9tf\[{]'
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def _json_value(text: Column) -> Column:
+    """``text`` parsed between fixed marks, so that anything before or after its JSON value shows.
+
+    The parser itself ignores text that follows a complete value.
+    """
+    return F.try_parse_json(F.concat(F.lit('{"m":['), text, F.lit('],"end":1}')))
+
+
+def _json_type(parsed: Column, path: str) -> Column:
+    """Name of the JSON type at ``path``, such as ``STRING`` or ``OBJECT<...>``; null if there is nothing."""
+    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+
+def _is_object(parsed: Column) -> Column:
+    """The text was one JSON object and nothing else."""
+    return _json_type(parsed, "$.m[0]").startswith("OBJECT") & _json_type(parsed, "$.m[1]").isNull() & (
+        _json_type(parsed, "$.end").isNotNull())
+
+
+def _field(parsed: Column, name: str, kind: str) -> tuple[Column, Column]:
+    """A top-level field as ``kind``, and whether it is absent, null or of the matching JSON type and range."""
+    path = f"$.m[0].{name}"
+    found = _json_type(parsed, path)
+    value = F.try_variant_get(parsed, path, kind)
+    number = found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE", "FLOAT")
+    fits = {"string": found == "STRING", "double": number}.get(kind, found == "BIGINT")
+    return F.when(fits, value), found.isNull() | (found == "VOID") | (fits & value.isNotNull())
 
 
 def parse_click_time(text: Column, twelve_hour: bool = True) -> Column:
@@ -142,18 +167,13 @@ def decode_clicks(topic: DataFrame, dedupe: bool = True, twelve_hour: bool = Tru
     Valid means a JSON object with a string ``page`` (not null) and a string
     ``timestamp`` in the producer's pattern; unknown fields are ignored.
     """
-    text = _text()
-    parsed = F.from_json(text, CLICK_SCHEMA, _JSON_OPTIONS)
-    tagged = topic.select(
-        "topic", "partition", "offset", "value", "timestamp", parsed.alias("_j"), text.alias("_text")
-    ).select(
+    parsed = topic.withColumn("_j", _json_value(_text()))
+    time, _ = _field(F.col("_j"), "timestamp", "string")
+    page, _ = _field(F.col("_j"), "page", "string")
+    tagged = parsed.select(
         "topic", "partition", "offset", "value", "timestamp",
-        parse_click_time(F.col("_j.timestamp"), twelve_hour).alias("event_time"),
-        F.col("_j.page").alias("page"),
-        (F.col("_j._corrupt").isNull() & ~F.col("_text").rlike(_NON_STRING_PAGE)).alias("_clean"),
-    ).withColumn(
-        "_ok", F.col("_clean") & F.col("event_time").isNotNull() & F.col("page").isNotNull()
-    )
+        parse_click_time(time, twelve_hour).alias("event_time"), page.alias("page"), _is_object(F.col("_j")).alias("_object"),
+    ).withColumn("_ok", F.col("_object") & F.col("event_time").isNotNull() & F.col("page").isNotNull())
     return _split_valid(tagged, ["timestamp", "event_time", "page"], dedupe)
 
 
@@ -174,11 +194,7 @@ def encode_click_statistics(stats: DataFrame, twelve_hour: bool = True) -> DataF
 
 # --- payments: JSON order messages ------------------------------------------
 
-PAYMENT_SCHEMA = (
-    "createTime STRING, orderId BIGINT, payAmount DOUBLE, payPlatform INT, provinceId INT, _corrupt STRING"
-)
-PAYMENT_FIELDS = ["createTime", "orderId", "payAmount", "payPlatform", "provinceId"]
-_NON_STRING_CREATE_TIME = r'"createTime"\s*:\s*[-0-9tf\[{]'
+PAYMENT_FIELDS = {"createTime": "string", "orderId": "bigint", "payAmount": "double", "payPlatform": "int", "provinceId": "int"}
 PAYMENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,3})?\z"
 
 
@@ -189,15 +205,14 @@ def decode_payments(topic: DataFrame, dedupe: bool = True) -> Decoded:
     value that is not a JSON object or holds a field of the wrong JSON type
     (a quoted number, a fractional id, an id beyond its integer range) is malformed.
     """
-    text = _text()
-    parsed = F.from_json(text, PAYMENT_SCHEMA, _JSON_OPTIONS)
-    tagged = topic.select(
-        "topic", "partition", "offset", "value", "timestamp", parsed.alias("_j"), text.alias("_text")
-    ).select(
+    parsed = topic.withColumn("_j", _json_value(_text()))
+    fields = {name: _field(F.col("_j"), name, kind) for name, kind in PAYMENT_FIELDS.items()}
+    ok = _is_object(F.col("_j"))
+    for _, fits in fields.values():
+        ok = ok & fits
+    tagged = parsed.select(
         "topic", "partition", "offset", "value", "timestamp",
-        *[F.col(f"_j.{f}").alias(f) for f in PAYMENT_FIELDS],
-        (F.col("_text").isNotNull() & F.col("_j._corrupt").isNull()
-         & ~F.col("_text").rlike(_NON_STRING_CREATE_TIME)).alias("_ok"),
+        *(value.alias(name) for name, (value, _) in fields.items()), ok.alias("_ok"),
     )
     return _split_valid(tagged, ["timestamp", *PAYMENT_FIELDS], dedupe)
 

@@ -2,8 +2,8 @@
 
 Streaming checkpoints and materialized intermediates must live on storage all
 executors share. The folder comes from the session setting
-``spark.checkpoint.dir``; only when it is unset (a local session, as in tests)
-is a private temporary folder created and recorded there.
+``spark.checkpoint.dir``. A session that runs on one machine may leave it unset;
+a private temporary folder is then created and recorded there.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session, created locally if unset."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="streamlytics-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -15,26 +15,23 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlytics.functions.lookup import index_document_id, province_name
 from streamlytics.operators.formats import decode_clicks, decode_payments, decode_transactions, encode_click_statistics
-from streamlytics.plans.clicks import DISORDER_SECONDS, count_clicks
+from streamlytics.plans.clicks import DISORDER_SECONDS, WINDOW_SECONDS
 from streamlytics.plans.payments import province_totals
-from streamlytics.plans.text import count_words, words
+from streamlytics.plans.text import count_words, space_tokens, word_messages, words
 from streamlytics.plans.transactions import hourly_spend
-from streamlytics.sinks.index import bulk_actions, bulk_bodies, store_bulk
+from streamlytics.sinks.index import bulk_actions, bulk_bodies, send_bulk, store_bulk
 from streamlytics.sinks.jdbc import jdbc_upsert
+from streamlytics.sinks.messages import as_messages
 from streamlytics.sources.topics import MESSAGE_ID
 
 BatchSink = Callable[[DataFrame, int], None]
 
-# Copies of one captured message carry the same broker time, so duplicates are
-# dropped with state that expires this long after that time.
-DEDUPE_DELAY = "10 minutes"
-
 
 def _start(df: DataFrame, checkpoint: str, mode: str, sink: BatchSink | None = None,
            path: str | None = None, trigger: Mapping[str, object] | None = None,
@@ -49,47 +46,73 @@ def _start(df: DataFrame, checkpoint: str, mode: str, sink: BatchSink | None = N
     return writer.format("parquet").option("path", path).start()
 
 
-def distinct_stream_messages(valid: DataFrame, time_col: str = "timestamp", delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated copies of a message within ``delay`` of its ``time_col``."""
-    return valid.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+def distinct_stream_messages(messages: DataFrame, captured: bool = True) -> DataFrame:
+    """Drop repeated copies of a message, however late they come.
+
+    Only captured tables hold copies; they cost one row of state per message
+    for good. A topic read from the broker has none: pass ``captured=False``.
+    """
+    return messages.dropDuplicates(list(MESSAGE_ID)) if captured else messages
+
+
+def _once_per_window(valid: DataFrame, time_col: str, delay: str, size: str, keys: list[str], value: Column) -> DataFrame:
+    """One row per message with its ``_w`` window, ``keys`` and ``_value``.
+
+    Grouping by window first makes the window's end decide what is late: a row
+    behind the watermark still counts while its window is open.
+    """
+    window = F.window(time_col, size).alias("_w")
+    return valid.withWatermark(time_col, delay).groupBy(window, *keys, *MESSAGE_ID).agg(F.max(value).alias("_value"))
 
 
-def upsert_sink(url: str, table: str, keys: list[str], options: Mapping[str, str] | None = None) -> BatchSink:
-    """A micro-batch sink that upserts totals into a database table keyed by ``keys``."""
+def upsert_sink(url: str, table: str, keys: list[str], options: Mapping[str, str] | None = None,
+                dialect: str = "standard") -> BatchSink:
+    """A micro-batch sink that upserts totals into a database table keyed by ``keys``.
+
+    ``dialect`` is ``standard`` (``MERGE``) or ``mysql``.
+    """
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        jdbc_upsert(batch, url, table, keys, staging=f"{table}_staging", options=options)
+        jdbc_upsert(batch, url, table, keys, staging=f"{table}_staging", dialect=dialect, options=options)
 
     return sink
 
 
-def index_upsert_sink(folder: str, index: str, id_col: str = "_id", actions_per_request: int = 32) -> BatchSink:
-    """A micro-batch sink that upserts documents by id into a stored index folder."""
+def index_upsert_sink(target: str, index: str, id_col: str = "_id", actions_per_request: int = 32) -> BatchSink:
+    """A micro-batch sink that upserts documents by id.
+
+    ``target`` is the index service's bulk address (``http://host:9200/_bulk``)
+    or a folder that keeps the request bodies.
+    """
 
     def sink(batch: DataFrame, epoch: int) -> None:
         docs = batch.drop("_id")
         actions = bulk_actions(batch, index, F.col(id_col), docs.columns)
-        store_bulk(bulk_bodies(actions, actions_per_request), folder, epoch)
+        bodies = bulk_bodies(actions, actions_per_request)
+        if target.startswith(("http://", "https://")):
+            send_bulk(bodies, target)
+        else:
+            store_bulk(bodies, target, epoch)
 
     return sink
 
 
 def start_quarantine(quarantine: DataFrame, path: str, checkpoint: str,
                      trigger: Mapping[str, object] | None = None) -> StreamingQuery:
-    """Append malformed messages (topic, partition, offset, raw value) to ``path``."""
-    return _start(quarantine, checkpoint, "append", path=path, trigger=trigger)
+    """Append malformed messages (topic, partition, offset, raw value) to ``path``, each once."""
+    return _start(distinct_stream_messages(quarantine), checkpoint, "append", path=path, trigger=trigger)
 
 
 def start_spend_report(topic: DataFrame, sink: BatchSink, checkpoint: str,
                        trigger: Mapping[str, object] | None = None,
-                       quarantine_path: str | None = None) -> list[StreamingQuery]:
+                       quarantine_path: str | None = None, captured: bool = True) -> list[StreamingQuery]:
     """Hourly spend per account, upserting new totals after every micro-batch.
 
     Late messages update their hour without limit, so every (account, hour)
     stays in state, as in the batch report.
     """
     decoded = decode_transactions(topic, dedupe=False)
-    report = hourly_spend(distinct_stream_messages(decoded.valid))
+    report = hourly_spend(distinct_stream_messages(decoded.valid, captured))
     queries = [_start(report, os.path.join(checkpoint, "report"), "update", sink=sink, trigger=trigger)]
     if quarantine_path:
         queries.append(start_quarantine(decoded.quarantine, quarantine_path, os.path.join(checkpoint, "quarantine"), trigger))
@@ -98,10 +121,10 @@ def start_spend_report(topic: DataFrame, sink: BatchSink, checkpoint: str,
 
 def start_payments_by_province(topic: DataFrame, sink: BatchSink, checkpoint: str,
                                trigger: Mapping[str, object] | None = None,
-                               quarantine_path: str | None = None) -> list[StreamingQuery]:
+                               quarantine_path: str | None = None, captured: bool = True) -> list[StreamingQuery]:
     """Province totals upserted as one document per province (id the name or ``n/a``)."""
     decoded = decode_payments(topic, dedupe=False)
-    valid = distinct_stream_messages(decoded.valid).withColumn("province", province_name(F.col("provinceId")))
+    valid = distinct_stream_messages(decoded.valid, captured).withColumn("province", province_name(F.col("provinceId")))
     totals = province_totals(valid).select(index_document_id(F.col("province")).alias("_id"), "province", "pay_amount")
     queries = [_start(totals, os.path.join(checkpoint, "index"), "update", sink=sink, trigger=trigger)]
     if quarantine_path:
@@ -126,8 +149,9 @@ def start_click_counts(topic: DataFrame, checkpoint: str, stats_path: str, messa
     """
     decoded = decode_clicks(topic, dedupe=False)
     delay = f"{int(DISORDER_SECONDS * 1000)} milliseconds"
-    valid = decoded.valid.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
-    counts = count_clicks(valid)
+    once = _once_per_window(decoded.valid, "event_time", delay, f"{WINDOW_SECONDS} seconds", ["page"], F.lit(1))
+    counts = once.groupBy("_w", "page").agg(F.count("*").alias("count")).select(
+        F.col("_w.start").alias("windowStart"), F.col("_w.end").alias("windowEnd"), "page", "count")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         # Each micro-batch overwrites its own folder, so a replayed batch is harmless.
@@ -151,14 +175,13 @@ def start_spend_report_bounded(topic: DataFrame, path: str, checkpoint: str, del
     """Hourly spend with a watermark on transaction time, each hour emitted once when it closes.
 
     Closed hours free their state; transactions arriving after the watermark
-    passed their hour are dropped. Copies of a message share its transaction
-    time, so they are removed within the same watermark.
+    passed their hour are dropped. Copies of a message are in the same hour, so
+    they are removed there.
     """
     decoded = decode_transactions(topic, dedupe=False)
-    valid = decoded.valid.withWatermark("transaction_time", delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
-    hourly = valid.groupBy(F.window("transaction_time", "1 hour").alias("_w"), "account_id").agg(
-        F.sum("amount").alias("amount")
-    ).select("account_id", F.col("_w.start").alias("log_ts"), "amount")
+    once = _once_per_window(decoded.valid, "transaction_time", delay, "1 hour", ["account_id"], F.col("amount"))
+    hourly = once.groupBy("_w", "account_id").agg(F.sum("_value").alias("amount")).select(
+        "account_id", F.col("_w.start").alias("log_ts"), "amount")
     return _start(hourly, checkpoint, "append", path=path, trigger=trigger)
 
 
@@ -172,11 +195,34 @@ def start_route_transactions(topic: DataFrame, path: str, checkpoint: str,
     from streamlytics.plans.transactions import branch_of
 
     decoded = decode_transactions(topic, dedupe=False)
-    routed = decoded.valid.select("partition", "offset", "account_id", "amount", branch_of(F.col("amount")).alias("branch"))
+    routed = distinct_stream_messages(decoded.valid).select("partition", "offset", "account_id", "amount", branch_of(F.col("amount")).alias("branch"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch.dropDuplicates(["partition", "offset"]).write.mode("overwrite").partitionBy("branch").parquet(
-            f"{path}/batch_id={epoch}"
-        )
+        batch.write.mode("overwrite").partitionBy("branch").parquet(f"{path}/batch_id={epoch}")
 
     return _start(routed, checkpoint, "append", sink=sink, trigger=trigger)
+
+
+def start_publish(messages: DataFrame, checkpoint: str, topic: str | None = None,
+                  kafka_options: Mapping[str, str] | None = None, folder: str | None = None,
+                  trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Publish a stream of ``key, value`` messages to a Kafka topic, or append them to ``folder``."""
+    if kafka_options is None:
+        return start_append(messages, folder, checkpoint, trigger)
+    writer = messages.writeStream.format("kafka").option("topic", topic).option("checkpointLocation", checkpoint)
+    return writer.options(**kafka_options).trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+
+
+def start_alerts(topic: DataFrame, checkpoint: str, captured: bool = True, **target) -> StreamingQuery:
+    """Publish one alert per valid transaction message: key and value are its account id as text.
+
+    ``target`` names the topic or folder, as in :func:`start_publish`.
+    """
+    valid = distinct_stream_messages(decode_transactions(topic, dedupe=False).valid, captured)
+    account = F.col("account_id").cast("string")
+    return start_publish(as_messages(valid.select(account.alias("id")), "id", "id"), checkpoint, **target)
+
+
+def start_word_relay(lines: DataFrame, checkpoint: str, **target) -> StreamingQuery:
+    """Publish every word of a stream of lines as its own message without a key."""
+    return start_publish(word_messages(space_tokens(lines)), checkpoint, **target)

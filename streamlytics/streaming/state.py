@@ -14,6 +14,7 @@ current totals should use an update-mode aggregate instead.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,37 +22,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_INT64_LIMIT = float(2**63)
-
 
 def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = list(batches)
     return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
 
 
-def _checked_cumsum(start: int | None, values: pd.Series) -> pd.Series:
+def _exact(pairs: DataFrame) -> DataFrame:
+    """Pairs whose null values are 0 with ``present`` false: pandas keeps integers exact only without nulls."""
+    return pairs.select("seq", "key", F.coalesce("value", F.lit(0).cast("long")).alias("value"), F.col("value").isNotNull().alias("present"))
+
+
+def _checked_cumsum(start: int | None, rows: pd.DataFrame) -> pd.Series:
     """Running total from ``start``; null until the first non-null term; overflow raises."""
-    present = values.notna()
-    filled = values.fillna(0).astype("int64")
-    base = 0 if start is None else int(start)
-    approx = np.cumsum(filled.to_numpy(dtype="float64")) + float(base)
-    if np.any(np.abs(approx) >= _INT64_LIMIT):
+    totals = list(accumulate(rows["value"].tolist(), initial=start or 0))[1:]
+    if any(not -(2**63) <= total < 2**63 for total in totals):
         raise ArithmeticError("running sum overflows BIGINT")
-    total = filled.cumsum() + base
-    seen = present.cumsum() > 0
-    if start is not None:
-        seen[:] = True
-    return total.astype("Int64").where(seen, pd.NA)
+    seen = (rows["present"].cumsum().to_numpy() > 0) | (start is not None)
+    return pd.Series(totals, dtype="Int64").where(seen, pd.NA)
 
 
 def _running_sum_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = _rows(batches).sort_values("seq", kind="stable")
     start = state.get[0] if state.exists else None
-    sums = _checked_cumsum(start, rows["value"])
+    sums = _checked_cumsum(start, rows)
     last = sums.iloc[-1] if len(sums) else pd.NA
     if not pd.isna(last):
         state.update((int(last),))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "key": rows["key"].to_numpy(), "running_sum": sums.to_numpy()})
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "key": rows["key"].to_numpy(), "running_sum": sums.array})
 
 
 def running_sum_stream(pairs: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def running_sum_stream(pairs: DataFrame) -> DataFrame:
 
     State holds the key's total so far (absent until the first non-null value).
     """
-    return pairs.select("seq", "key", "value").groupBy("key").applyInPandasWithState(
+    return _exact(pairs).groupBy("key").applyInPandasWithState(
         _running_sum_fn,
         outputStructType="seq long, key long, running_sum long",
         stateStructType="total long",
@@ -68,27 +66,28 @@ def running_sum_stream(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _truncating_half(total: np.ndarray) -> np.ndarray:
-    """``total / 2`` truncated toward zero, as integer division in Java and Spark."""
-    return np.sign(total) * (np.abs(total) // 2)
+def _mean(first: int, second: int) -> int:
+    """Half the sum truncated toward zero, as integer division in Java and Spark; the sum may exceed 64 bits."""
+    total = first + second
+    return total // 2 if total >= 0 else -(-total // 2)
 
 
 def _pair_mean_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = _rows(batches)
-    rows = rows[rows["value"].notna()].sort_values("seq", kind="stable")
+    rows = rows[rows["present"]].sort_values("seq", kind="stable")
     values = rows["value"].astype("int64").to_numpy()
     seqs = rows["seq"].astype("int64").to_numpy()
     if state.exists:
         pending_count, pending_sum = state.get
         if pending_count:
-            values = np.concatenate([[pending_sum], values])
-            seqs = np.concatenate([[-1], seqs])
+            values = np.concatenate([np.array([pending_sum], "int64"), values])
+            seqs = np.concatenate([np.array([-1], "int64"), seqs])
     complete = len(values) // 2 * 2
     firsts, seconds = values[0:complete:2], values[1:complete:2]
     out = pd.DataFrame({
         "key": np.full(len(seconds), key[0], dtype="int64"),
         "seq": seqs[1:complete:2],
-        "average": _truncating_half(firsts + seconds),
+        "average": np.array([_mean(a, b) for a, b in zip(firsts.tolist(), seconds.tolist(), strict=True)], "int64"),
     })
     if len(values) > complete:
         state.update((1, int(values[-1])))
@@ -103,7 +102,7 @@ def count_window_average_stream(pairs: DataFrame) -> DataFrame:
     State holds the pending count (0 or 1) and its value, so a pair may span
     micro-batches and restarts.
     """
-    return pairs.select("seq", "key", "value").groupBy("key").applyInPandasWithState(
+    return _exact(pairs).groupBy("key").applyInPandasWithState(
         _pair_mean_fn,
         outputStructType="key long, seq long, average long",
         stateStructType="pending_count int, pending_sum long",
