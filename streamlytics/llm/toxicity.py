@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,14 @@ def _cells(word: bytes) -> list[int]:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, CELLS), np.int64)
+    """Per cell, how often words of clean and of toxic texts fall in it; a word counts once per text."""
+    counts, cells_of = np.zeros((2, CELLS), np.int64), WordMap(_cells)
     for batch in batches:
-        for text, label in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
-            for word in set(alnum_words(text.as_py())):
-                counts[label, _cells(word)] += 1
+        labels = batch.column("toxic").to_numpy()
+        for label in (0, 1):
+            for text in batch.column("text").filter(pa.array(labels == label)):
+                cells = chain.from_iterable(map(cells_of.__getitem__, set(alnum_words(text.as_py()))))
+                np.add.at(counts[label], np.fromiter(cells, np.int64), 1)
     used = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["cell", "clean", "toxic"])
 
@@ -63,22 +67,21 @@ class Scorer:
         words = alnum_words(text)
         scores = self.words.array(words, np.float64)
         totals = np.concatenate([[0.0], np.cumsum(scores)])
-        spans: list[tuple[int, int, float, float]] = []  # start, end, total before and after
+        spans: list[tuple[int, int, float, float, int]] = []  # start, end, total before and after, latest span that starts lower
         for start, end in zip(*(x.tolist() for x in runs(scores > 0)), strict=True):
             if scores[start] <= 0:
                 continue
             left, right = totals[start], totals[end]
-            at = len(spans)
-            while True:  # join with the nearest earlier span that starts lower, if this one ends higher
-                at -= 1
+            while True:
+                at = len(spans) - 1
                 while at >= 0 and spans[at][2] >= left:
-                    at -= 1
+                    at = spans[at][4]
                 if at < 0 or spans[at][3] >= right:
                     break
-                start, left = spans[at][0], spans[at][2]
+                start, left = spans[at][0], spans[at][2]  # together they score higher
                 del spans[at:]
-            spans.append((start, end, left, right))
-        return len(words), [(start, end, right - left) for start, end, left, right in spans]
+            spans.append((start, end, left, right, at))
+        return len(words), [(start, end, right - left) for start, end, left, right, _ in spans]
 
 
 class Calibration:

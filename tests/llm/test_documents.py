@@ -7,9 +7,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from streamlytics.llm import decontamination, license_scan, line_dedup, near_duplicates, toxicity
+from streamlytics.llm.shared import WordMap
 from tests.llm.conftest import rows
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -154,6 +156,25 @@ def test_toxicity_on_held_out_labels(spark, folders):
     assert sum(a == b for a, b in held) >= 0.9 * len(held)
 
 
+def maximal_segments(scores):
+    """Recursive definition: the best-scoring segment, then those to its left and right."""
+    best = max(((sum(scores[i:j]), i - j, i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0, 0, 0, 0))
+    total, _, i, j = best
+    if total <= 0:
+        return []
+    return [*maximal_segments(scores[:i]), (i, j, total), *((a + j, b + j, t) for a, b, t in maximal_segments(scores[j:]))]
+
+
+def test_passages_are_the_maximal_scoring_segments():
+    random = np.random.default_rng(5)
+    scorer = toxicity.Scorer(np.zeros(1), np.zeros(1), 0.5)
+    for _ in range(60):
+        scores = random.integers(-60, 50, 25) + random.random(25)
+        scorer.words = WordMap(lambda word, s=scores: s[int(word)])
+        _, spans = scorer.passages(" ".join(map(str, range(25))).encode())
+        assert [span[:2] for span in spans] == [span[:2] for span in maximal_segments(list(scores))]
+
+
 @pytest.mark.parametrize("labelled", [[], [("bad awful text", 1), ("good text", 0), (None, 1), ("", 0)]])
 def test_toxicity_of_odd_rows(spark, labelled):
     model = toxicity.fit(spark.createDataFrame(labelled, "text string, toxic int"))
