@@ -18,6 +18,10 @@ COSINE = 0.93
 CELL_VECTORS = 8192
 #: Room for rounding when whole nodes are linked or passed over.
 _SLACK = 1e-7
+#: Centres whose distances are computed at once.
+_BLOCK = 256
+#: A node that isn't linked throughout holds at least so many vectors.
+_FEW = 64
 
 
 class Node:
@@ -26,16 +30,25 @@ class Node:
     __slots__ = ("members", "radius", "children")
 
     def __init__(self, vectors: np.ndarray, members: np.ndarray, reach: float, linked: float):
-        apart = _distances(vectors[members], vectors[members[:1]])[:, 0]
-        self.members, self.radius = members, float(apart.max())
+        self.members, self.radius = members, 0.0
         self.children: list[Node] = []
+        if len(members) > 1:
+            self.radius = float(_distances(vectors[members[:1]], vectors[members]).max())
         # In a small enough ball all vectors are linked with each other; it needs no children.
         if 2 * self.radius > linked - _SLACK:
             while len(members):
-                near = apart <= reach / 2 if not self.children else _distances(vectors[members], vectors[members[:1]])[:, 0] <= reach / 2
-                near[0] = True
-                self.children.append(Node(vectors, members[near], reach / 2, linked))
-                members = members[~near]
+                # The next vectors in order are the centres to try; one that an earlier centre covers is passed over.
+                near = vectors[members[:_BLOCK]] @ vectors[members].T >= 1 - reach**2 / 8
+                free = np.ones(len(members), bool)
+                for i, covered in enumerate(near):
+                    if free[i]:
+                        covered[i] = True
+                        covered &= free
+                        child = Node(vectors, members[covered], reach / 2, linked)
+                        # A wide ball of few vectors rules out little; its children stand in for it.
+                        self.children += child.children if child.children and len(child.members) < _FEW else [child]
+                        free ^= covered
+                members = members[free]
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -80,13 +93,13 @@ class Links:
     def _between(self, a: list[Node], b: list[Node], same: bool) -> None:
         radius = np.array([node.radius for node in b])
         centres = self.vectors[[node.members[0] for node in b]]
-        for start in range(0, len(a), 256):
-            part = a[start : start + 256]
-            apart = _distances(self.vectors[[node.members[0] for node in part]], centres)
-            reach = np.array([node.radius for node in part])[:, None] + radius
+        for start in range(0, len(a), _BLOCK):
+            part, skip = a[start : start + _BLOCK], start if same else 0
+            apart = _distances(self.vectors[[node.members[0] for node in part]], centres[skip:])
+            reach = np.array([node.radius for node in part])[:, None] + radius[skip:]
             for i, j in np.argwhere(apart - reach <= self.linked + _SLACK):
-                if not same or start + i < j:
-                    self._compare(part[i], b[j], apart[i, j] + reach[i, j])
+                if not same or i < j:
+                    self._compare(part[i], b[skip + j], apart[i, j] + reach[i, j])
 
     def _compare(self, a: Node, b: Node, farthest: float) -> None:
         if farthest <= self.linked - _SLACK:
