@@ -12,7 +12,7 @@ import pytest
 
 from streamlytics.llm import decontamination, license_scan, line_dedup, near_duplicates, toxicity
 from streamlytics.llm.shared import WordMap
-from tests.llm.conftest import rows
+from text_tables import rows
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -44,8 +44,8 @@ def contamination(docs, items, window=10):
         yield doc_id, len(doc), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)
 
 
-def test_contamination_report(spark, folders):
-    for folder in folders:
+def test_contamination_report(spark, data_dirs):
+    for folder in data_dirs.values():
         want = contamination(rows(folder, "SELECT doc_id, text FROM documents"), rows(folder, "SELECT item_id, text FROM benchmark WHERE item_id IS NOT NULL"))
         assert sorted(map(tuple, decontamination.contamination_report(spark, folder).collect())) == sorted(want)
 
@@ -90,8 +90,8 @@ def components(docs):
     return [(i, len(sets[i]), label[i], label[i] == i) for i in order]
 
 
-def test_near_duplicate_report(spark, folders):
-    for folder in folders:
+def test_near_duplicate_report(spark, data_dirs):
+    for folder in data_dirs.values():
         got = near_duplicates.near_duplicate_report(spark, folder)
         assert sorted(map(tuple, got.collect())) == components(rows(folder, "SELECT doc_id, text FROM documents"))
 
@@ -108,8 +108,8 @@ def test_near_duplicates_in_chains_and_large_families(spark, monkeypatch):
     assert near_duplicates.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
-def test_line_dedup_report(spark, folders):
-    for folder in folders:
+def test_line_dedup_report(spark, data_dirs):
+    for folder in data_dirs.values():
         got = sorted(map(tuple, line_dedup.line_dedup_report(spark, folder).collect()))
         assert got == sorted(rows(folder, line_dedup.LINE_DEDUP_SQL))
 
@@ -126,8 +126,8 @@ def test_line_dedup_of_odd_rows(spark):
     assert line_dedup.drop_repeated_lines(frame(spark, texts).limit(0)).count() == 0
 
 
-def test_license_scan(spark, folders):
-    for folder in folders:
+def test_license_scan(spark, data_dirs):
+    for folder in data_dirs.values():
         want = []
         for doc_id, text in rows(folder, "SELECT doc_id, text FROM documents"):
             doc = words(text)
@@ -147,8 +147,8 @@ def test_license_notices_match_by_containment(spark):
     assert got == {0: ("cc-by-nc", 0), 1: ("all-rights-reserved", 0), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("bsd", 0), 6: ("mit", 1000), 7: ("", 0)}
 
 
-def test_toxicity_on_held_out_labels(spark, folders):
-    folder = folders[0].replace("sf0.001", "sf0.01")
+def test_toxicity_on_held_out_labels(spark, data_dirs):
+    folder = data_dirs["sf0.001"].replace("sf0.001", "sf0.01")
     labels = dict(rows(folder, "SELECT doc_id, toxic FROM labels"))
     got = {r.doc_id: r for r in toxicity.toxicity_report(spark, folder).collect()}
     held = [(got[i].predicted, toxic) for i, toxic in labels.items() if got[i].held_out]

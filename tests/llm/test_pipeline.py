@@ -5,19 +5,19 @@ from __future__ import annotations
 import corpus_pipeline
 
 
-def test_pipeline_stages_take_effect(spark, folders):
-    docs = spark.read.parquet(f"{folders[1]}/documents.parquet")
-    mixed = corpus_pipeline.run(spark, folders[1])
+def test_pipeline_stages_take_effect(spark, data_dirs):
+    docs = spark.read.parquet(f"{data_dirs["odd"]}/documents.parquet")
+    mixed = corpus_pipeline.run(spark, data_dirs["odd"])
     assert set(docs.columns) < set(mixed.columns)
     assert 0 < mixed.select("doc_id").distinct().count() < docs.count()
 
 
-def test_stages_take_odd_rows_and_clashing_columns(spark, folders):
+def test_stages_take_odd_rows_and_clashing_columns(spark, data_dirs):
     rows = [(1, None, None, None, None, "x", 1), (2, "", "en", "a", 0, "y", 2), (3, "a few plain words", "en", None, 17, None, None)]
     docs = spark.createDataFrame(
         rows, "doc_id long, text string, lang string, source string, n_chars long, epoch string, n_lines int")
     for name, stage in corpus_pipeline.STAGES:
         for table in (docs, docs.limit(0)):
-            got = stage(spark, table, folders[0])
+            got = stage(spark, table, data_dirs["sf0.001"])
             assert set(docs.columns) <= set(got.columns), name
             assert len(got.collect()) <= 4 * len(rows)

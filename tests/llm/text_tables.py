@@ -1,17 +1,8 @@
-"""Tables for the tests of text operators."""
+"""Plain rows of the text tables, for brute-force comparisons."""
 
 from __future__ import annotations
 
-import os
-
 import duckdb
-import pytest
-
-
-@pytest.fixture(scope="session")
-def folders() -> list[str]:
-    root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
-    return [os.path.join(root, name) for name in ("sf0.001", "odd")]
 
 
 def rows(folder: str, sql: str) -> list[tuple]:
