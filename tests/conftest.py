@@ -6,16 +6,12 @@ import math
 import os
 import tempfile
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "txn_topic", "click_topic", "payment_topic", "behavior_topic",
-    "text_lines", "book_batches", "user_records", "pair_feed", "people_feed",
-)
-
 
 @pytest.fixture(scope="session")
 def data_dirs() -> dict[str, str]:
@@ -57,13 +53,11 @@ def scratch_dir():
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per project table, in UTC."""
+    """A DuckDB connection with one view per table, in UTC."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
