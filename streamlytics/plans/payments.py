@@ -105,6 +105,26 @@ def payments_per_minute_platform(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def province_payment_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, highest, lowest and last payment per province and hour of creation, for a candlestick chart.
+
+    Payments without an amount or a readable creation time are left out. Equal
+    times are ordered by partition and offset; nothing is dropped as late.
+    """
+    timed = payments(spark, data_dir).withColumn("created_at", payment_time(F.col("createTime")))
+    order = F.struct("created_at", "partition", "offset")
+    return tumbling(
+        timed.where("created_at is not null and payAmount is not null"), "created_at", 3600, ["province"],
+        [F.min_by("payAmount", order).alias("open"), F.max("payAmount").alias("high"), F.min("payAmount").alias("low"),
+         F.max_by("payAmount", order).alias("close"), F.count(F.lit(1)).alias("payments")],
+    )
+
+
+def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed and null payment messages, each once: ``partition, offset, value``."""
+    return decoded(spark, data_dir).quarantine.select("partition", "offset", "value")
+
+
 def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids sent in two or more messages, and whether all copies carry the same payload.
 
