@@ -54,16 +54,6 @@ def click_statistics_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_click_statistics(click_counts(spark, data_dir))
 
 
-def click_counts_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The click job without its event-time flag: windows of the worker's clock.
-
-    Each click is stamped with the time it is processed, so the result depends
-    on when the job runs; page and total counts do not.
-    """
-    stamped = clicks(spark, data_dir).withColumn("processed_at", F.current_timestamp())
-    return count_clicks(stamped, "processed_at")
-
-
 def late_clicks(valid: DataFrame) -> DataFrame:
     """Tag clicks that arrive after the 200 ms watermark closed their window."""
     return flag_late(valid, "event_time", WINDOW_SECONDS, DISORDER_SECONDS, ARRIVAL)

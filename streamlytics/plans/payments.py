@@ -199,16 +199,17 @@ SELECT province, payPlatform, CAST(count(*) AS BIGINT) AS payments, sum(payAmoun
 FROM ({VALID_PAYMENTS_SQL}) GROUP BY 1, 2
 """
 
+TIMED_PAYMENTS_SQL = f"""
+SELECT *, CASE WHEN regexp_full_match(createTime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,3}})?')
+               THEN TRY_CAST(createTime AS TIMESTAMP) END AS created_at
+FROM ({VALID_PAYMENTS_SQL})
+"""
+
 PAYMENTS_PER_MINUTE_PLATFORM_SQL = f"""
-WITH t AS (
-  SELECT *, CASE WHEN regexp_full_match(createTime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,3}})?')
-                 THEN TRY_CAST(createTime AS TIMESTAMP) END AS created_at
-  FROM ({VALID_PAYMENTS_SQL})
-)
 SELECT time_bucket(INTERVAL 1 MINUTE, created_at) AS window_start,
        time_bucket(INTERVAL 1 MINUTE, created_at) + INTERVAL 1 MINUTE AS window_end,
        payPlatform, CAST(count(*) AS BIGINT) AS payments
-FROM t WHERE created_at IS NOT NULL GROUP BY 1, 2, 3
+FROM ({TIMED_PAYMENTS_SQL}) WHERE created_at IS NOT NULL GROUP BY 1, 2, 3
 """
 
 REPEATED_ORDER_IDS_SQL = f"""

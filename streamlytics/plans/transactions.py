@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from streamlytics.functions.time import hour_start, shift_seconds
 from streamlytics.operators.aggregates import top_k
-from streamlytics.operators.formats import Decoded, decode_transactions, encode_transactions
+from streamlytics.operators.folds import fold, running_fold
+from streamlytics.operators.formats import Decoded, decode_transactions, encode_transactions, transaction_columns
 from streamlytics.operators.scans import keyed_scan, time_chunk
 from streamlytics.operators.windows import flag_late
-from streamlytics.sources.topics import from_offsets, read_table
+from streamlytics.sources.topics import MESSAGE_ID, distinct_messages, from_offsets, read_table
 
 TOPIC_TABLE = "txn_topic"
 ARRIVAL = ("timestamp", "partition", "offset")
@@ -171,6 +172,71 @@ def spend_report_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_spend(flagged.where(~F.col("is_late")))
 
 
+def spend_report_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of the spend report that producer retries inflated, with what was really spent.
+
+    Messages whose values are equal byte for byte are one transaction sent
+    again. Equal values are counted first, so each is decoded once.
+    """
+    messages = distinct_messages(read_table(spark, data_dir, TOPIC_TABLE).select(*MESSAGE_ID, "value"))
+    sent = messages.groupBy("value").agg(F.count(F.lit(1)).alias("_sent"))
+    fields = transaction_columns()
+    txns = sent.select("_sent", *(column.alias(name) for name, column in fields.items())).dropna(subset=list(fields))
+    hours = txns.groupBy("account_id", hour_start(F.col("transaction_time")).alias("log_ts")).agg(
+        F.sum(F.col("amount") * F.col("_sent")).alias("reported_amount"), F.sum("amount").alias("actual_amount"),
+        F.sum(F.col("_sent") - 1).alias("extra_messages"))
+    return hours.where("extra_messages > 0")
+
+
+def _later_usual(earlier: tuple, later: tuple) -> tuple:
+    """The usual amount after two stretches: the later one starts from the earlier level, not from its own first amount."""
+    first, share, level = earlier
+    then_first, then_share, then_level = later
+    return first, share * then_share, then_level + then_share * (level - then_first)
+
+
+def account_spend_baseline(spark: SparkSession, data_dir: str, weight: float = 0.1) -> DataFrame:
+    """Each transaction beside its account's usual amount just before and just after it.
+
+    The usual amount starts at the account's first amount and moves by
+    ``weight`` of the distance towards each further one, in order of
+    transaction time, partition and offset.
+    """
+    txns = transactions(spark, data_dir).select("partition", "offset", "account_id", "amount", "transaction_time")
+    amount = F.col("amount").cast("double")
+    folded = running_fold(
+        txns, ["account_id"], ["transaction_time", "partition", "offset"], time_chunk("transaction_time"),
+        {"first": amount, "share": F.lit(1.0 - weight), "usual": amount}, _later_usual)
+    return folded.select("partition", "offset", "account_id", "amount",
+                         F.col("before_usual").alias("usual_before"), F.col("after_usual").alias("usual_after"))
+
+
+def _join_rises(earlier: tuple, later: tuple) -> tuple:
+    """Rises of two stretches: count, first and last amount, length of the rise at the start, at the end, and of the longest."""
+    n, first, last, head, tail, longest = earlier
+    then_n, then_first, then_last, then_head, then_tail, then_longest = later
+    goes_on = last < then_first
+    return (
+        n + then_n, first, then_last,
+        head + then_head if goes_on and head == n else head,
+        tail + then_tail if goes_on and then_tail == then_n else then_tail,
+        max(longest, then_longest, tail + then_head if goes_on else 0),
+    )
+
+
+def longest_rising_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and UTC day, the longest run of transactions each larger than the one before.
+
+    Long runs show someone feeling for a card's limit.
+    """
+    txns = transactions(spark, data_dir).withColumn("day", F.to_date("transaction_time"))
+    one, amount = F.lit(1).cast("bigint"), F.col("amount")
+    folded = fold(
+        txns, ["account_id", "day"], ["transaction_time", "partition", "offset"], time_chunk("transaction_time"),
+        {"transactions": one, "first": amount, "last": amount, "head": one, "tail": one, "longest_rise": one}, _join_rises)
+    return folded.select("account_id", "day", "transactions", "longest_rise")
+
+
 def read_topic_from_offsets(
     spark: SparkSession, data_dir: str, starts: Mapping[int, str | int] | None = None
 ) -> DataFrame:
@@ -264,3 +330,28 @@ FROM ({_LATE_FLAGGED_SQL}) WHERE NOT is_late GROUP BY 1, 2
 READ_TOPIC_FROM_OFFSETS_SQL = """
 SELECT DISTINCT partition, "offset", key, value, timestamp AT TIME ZONE 'UTC' AS timestamp FROM txn_topic
 """
+
+SPEND_REPORT_OVERCOUNT_SQL = f"""
+SELECT account_id, date_trunc('hour', transaction_time) AS log_ts, CAST(sum(amount * sent) AS BIGINT) AS reported_amount,
+       CAST(sum(amount) AS BIGINT) AS actual_amount, CAST(sum(sent - 1) AS BIGINT) AS extra_messages
+FROM (SELECT m.value, any_value(v.account_id) AS account_id, any_value(v.amount) AS amount,
+             any_value(v.transaction_time) AS transaction_time, count(*) AS sent
+      FROM ({VALID_TRANSACTIONS_SQL}) v
+      JOIN (SELECT DISTINCT partition, "offset", value FROM txn_topic) m ON m.partition = v.partition AND m."offset" = v."offset"
+      GROUP BY 1)
+GROUP BY 1, 2 HAVING sum(sent - 1) > 0
+"""
+
+LONGEST_RISING_AMOUNTS_SQL = f"""
+WITH steps AS (
+  SELECT account_id, CAST(transaction_time AS DATE) AS day, transaction_time, partition, "offset",
+         CASE WHEN amount > lag(amount) OVER w THEN 0 ELSE 1 END AS starts
+  FROM ({VALID_TRANSACTIONS_SQL})
+  WINDOW w AS (PARTITION BY account_id, CAST(transaction_time AS DATE) ORDER BY transaction_time, partition, "offset")
+), runs AS (
+  SELECT account_id, day, sum(starts) OVER (PARTITION BY account_id, day ORDER BY transaction_time, partition, "offset") AS run
+  FROM steps
+)
+SELECT account_id, day, CAST(sum(n) AS BIGINT) AS transactions, max(n) AS longest_rise
+FROM (SELECT account_id, day, run, count(*) AS n FROM runs GROUP BY 1, 2, 3) GROUP BY 1, 2
+"""

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlytics.operators.windows import tumbling
 from streamlytics.plans.tables import sql_over
+from streamlytics.sinks.index import bulk_actions, bulk_bodies, deliver_bulk
 from streamlytics.sources.topics import read_table
 
 USERS = "user_records"
@@ -43,15 +43,12 @@ def user_indexing(spark: SparkSession, data_dir: str, substring: str = DEFAULT_E
     return without_substring(users(spark, data_dir), substring).select("task", "id", "name")
 
 
-def user_documents(kept: DataFrame) -> DataFrame:
-    """JSON documents ``{id, name}`` (no document id) for bulk indexing."""
-    return kept.select(F.to_json(F.struct("id", "name"), {"ignoreNullFields": "false"}).alias("document"))
+def index_users(kept: DataFrame, target: str, index: str = "users", actions_per_request: int = 10) -> None:
+    """Bulk-index users as JSON documents ``{id, name}`` without a document id, since ids repeat across tasks.
 
-
-def ingestion_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp each record with the clock at processing and count records per 5-second window."""
-    stamped = users(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
-    return tumbling(stamped, "ingested_at", 5, [], [F.count(F.lit(1)).alias("records")])
+    ``target`` is the index service's bulk address or a folder that keeps the request bodies.
+    """
+    deliver_bulk(bulk_bodies(bulk_actions(kept, index, doc_cols=["id", "name"]), actions_per_request), target)
 
 
 # Reference SQL (DuckDB) over the user records, used by the tests.

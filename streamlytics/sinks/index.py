@@ -87,6 +87,14 @@ def store_bulk(bodies: DataFrame, folder: str, batch_id: int = 0) -> None:
     bodies.write.mode("overwrite").parquet(f"{folder}/batch_id={int(batch_id)}")
 
 
+def deliver_bulk(bodies: DataFrame, target: str, batch_id: int = 0) -> None:
+    """Send bodies to ``target`` if it is a bulk address (``http://host:9200/_bulk``), else keep them in that folder."""
+    if target.startswith(("http://", "https://")):
+        send_bulk(bodies, target)
+    else:
+        store_bulk(bodies, target, batch_id)
+
+
 def stored_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The index content a folder of stored bodies describes: the last document per id.
 

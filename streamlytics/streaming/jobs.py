@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlytics.functions.lookup import index_document_id, province_name
-from streamlytics.operators.formats import decode_clicks, decode_payments, decode_transactions, encode_click_statistics
+from streamlytics.operators.formats import (
+    decode_clicks, decode_payments, decode_transactions, encode_click_statistics, encode_transactions, payment_time,
+)
+from streamlytics.operators.windows import tumbling
+from streamlytics.plans.archive import ARCHIVES
 from streamlytics.plans.clicks import DISORDER_SECONDS, WINDOW_SECONDS
 from streamlytics.plans.payments import province_totals
 from streamlytics.plans.text import count_words, space_tokens, word_messages, words
 from streamlytics.plans.transactions import hourly_spend
-from streamlytics.sinks.index import bulk_actions, bulk_bodies, send_bulk, store_bulk
+from streamlytics.sinks.index import bulk_actions, bulk_bodies, deliver_bulk
 from streamlytics.sinks.jdbc import jdbc_upsert
 from streamlytics.sinks.messages import as_messages
 from streamlytics.sources.topics import MESSAGE_ID
@@ -35,7 +39,7 @@ BatchSink = Callable[[DataFrame, int], None]
 
 def _start(df: DataFrame, checkpoint: str, mode: str, sink: BatchSink | None = None,
            path: str | None = None, trigger: Mapping[str, object] | None = None,
-           name: str | None = None) -> StreamingQuery:
+           name: str | None = None, partition_by: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -43,6 +47,8 @@ def _start(df: DataFrame, checkpoint: str, mode: str, sink: BatchSink | None = N
         writer = writer.trigger(**trigger)
     if sink is not None:
         return writer.foreachBatch(sink).start()
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     return writer.format("parquet").option("path", path).start()
 
 
@@ -88,11 +94,7 @@ def index_upsert_sink(target: str, index: str, id_col: str = "_id", actions_per_
     def sink(batch: DataFrame, epoch: int) -> None:
         docs = batch.drop("_id")
         actions = bulk_actions(batch, index, F.col(id_col), docs.columns)
-        bodies = bulk_bodies(actions, actions_per_request)
-        if target.startswith(("http://", "https://")):
-            send_bulk(bodies, target)
-        else:
-            store_bulk(bodies, target, epoch)
+        deliver_bulk(bulk_bodies(actions, actions_per_request), target, epoch)
 
     return sink
 
@@ -164,6 +166,45 @@ def start_click_counts(topic: DataFrame, checkpoint: str, stats_path: str, messa
     return _start(counts, checkpoint, "append", sink=sink, trigger=trigger)
 
 
+def start_arrival_counts(rows: DataFrame, keys: list[str], seconds: int, sink: BatchSink, checkpoint: str,
+                         trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Rows per tumbling window of the clock at arrival: ``_id, window_start, window_end, keys, count``.
+
+    ``_id`` names the window and its keys. Each micro-batch is stamped with its own start and upserts the totals of the
+    windows it touched. The clock only moves on, so nothing is late and state
+    is freed a minute after a window has passed.
+    """
+    stamped = rows.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", "1 minute")
+    counts = tumbling(stamped, "arrived_at", seconds, keys, [F.count(F.lit(1)).alias("count")])
+    counts = counts.select(F.to_json(F.struct("window_start", *keys)).alias("_id"), "*")
+    return _start(counts, checkpoint, "update", sink=sink, trigger=trigger)
+
+
+def start_payments_per_minute(topic: DataFrame, path: str, checkpoint: str, delay: str = "5 seconds",
+                              trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Payments per minute of creation and platform, each window appended to ``path`` once, when it closes."""
+    valid = decode_payments(topic, dedupe=False).valid.withColumn("created_at", payment_time(F.col("createTime")))
+    once = _once_per_window(valid.where("created_at is not null"), "created_at", delay, "1 minute", ["payPlatform"], F.lit(1))
+    counts = once.groupBy("_w", "payPlatform").agg(F.count(F.lit(1)).alias("payments")).select(
+        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "payPlatform", "payments")
+    return _start(counts, checkpoint, "append", path=path, trigger=trigger)
+
+
+def start_archive(topic: DataFrame, kind: str, path: str, checkpoint: str, trigger: Mapping[str, object] | None = None,
+                  captured: bool = True) -> list[StreamingQuery]:
+    """Land a topic's valid messages in ``path/<kind>`` by event day, the malformed ones in ``path/quarantine/<kind>``.
+
+    ``kind`` is a key of :data:`streamlytics.plans.archive.ARCHIVES`. Every
+    message is stored once, however late.
+    """
+    decoded = ARCHIVES[kind](topic)
+    valid = distinct_stream_messages(decoded.valid, captured).withColumn("day", F.to_date("event_at"))
+    return [
+        _start(valid, os.path.join(checkpoint, kind), "append", path=os.path.join(path, kind), trigger=trigger, partition_by="day"),
+        start_quarantine(decoded.quarantine, os.path.join(path, "quarantine", kind), os.path.join(checkpoint, f"{kind}-quarantine"), trigger),
+    ]
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str,
                  trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Append a stream's rows to Parquet files; the file sink's log makes it exactly once."""
@@ -223,6 +264,12 @@ def start_alerts(topic: DataFrame, checkpoint: str, captured: bool = True, **tar
     return start_publish(as_messages(valid.select(account.alias("id")), "id", "id"), checkpoint, **target)
 
 
+def start_transaction_messages(topic: DataFrame, checkpoint: str, captured: bool = True, **target) -> StreamingQuery:
+    """Publish valid transactions again as CSV messages keyed by account; ``target`` is as in :func:`start_publish`."""
+    valid = distinct_stream_messages(decode_transactions(topic, dedupe=False).valid, captured)
+    return start_publish(as_messages(encode_transactions(valid), "key"), checkpoint, **target)
+
+
 def start_word_relay(lines: DataFrame, checkpoint: str, **target) -> StreamingQuery:
     """Publish every word of a stream of lines as its own message without a key."""
     return start_publish(word_messages(space_tokens(lines)), checkpoint, **target)

@@ -60,6 +60,39 @@ def test_click_counts_keep_late_clicks_of_an_open_window(spark, scratch_dir):
     assert (first.windowStart, first["count"]) == (T0, 4)
 
 
+def test_payments_per_minute_close_each_window_once(spark, scratch_dir):
+    times = ["02 10:00:01", "02 10:00:50", "02 10:00:20", "02 10:02:00", "02 10:00:30", "03 10:00:00", "04 10:00:00"]
+    values = [f'{{"createTime":"2026-02-{t}","payPlatform":null}}' for t in times]
+    feed(spark, scratch_dir, TOPIC_SCHEMA, [[message(v, i)] * 2 for i, v in enumerate(values)] + [[message("{}", 9)]],
+         lambda s: jobs.start_payments_per_minute(s, f"{scratch_dir}/out", f"{scratch_dir}/c", trigger=NOW))
+    got = {r.window_start: r.payments for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
+    assert got == {T0: 3, T0 + timedelta(minutes=2): 1, T0 + timedelta(days=1): 1}  # the fifth came after its minute had closed
+
+
+def test_arrival_windows_count_every_row_by_the_clock(spark, scratch_dir):
+    feed(spark, scratch_dir, "name string", [[("a",), ("b",)], [("a",)], [(None,)]], lambda s: jobs.start_arrival_counts(
+        s, ["name"], 1, jobs.index_upsert_sink(f"{scratch_dir}/idx", "names"), f"{scratch_dir}/c", NOW))
+    got = stored_documents(spark, f"{scratch_dir}/idx", "window_start timestamp, name string, count long").collect()
+    assert len({r.window_start for r in got}) > 1
+    assert sorted((str(r.name), r["count"]) for r in got) == [("None", 1), ("a", 1), ("a", 1), ("b", 1)]
+
+
+def test_archive_keeps_each_message_once_by_event_day(spark, scratch_dir):
+    values = ['{"createTime":"2026-02-02 10:00:00"}', '{"createTime":"2026-01-01 23:59:59.5"}', '{"createTime":"soon"}', "bad"]
+    feed(spark, scratch_dir, TOPIC_SCHEMA, [[message(v, i)] * 2 for i, v in enumerate(values)] + [[message(values[0], 0)]],
+         lambda s: jobs.start_archive(s, "payments", f"{scratch_dir}/out", f"{scratch_dir}/c", NOW))
+    rows = spark.read.parquet(f"{scratch_dir}/out/payments").select("offset", F.col("day").cast("string")).collect()
+    assert sorted(map(tuple, rows)) == [(0, "2026-02-02"), (1, "2026-01-01"), (2, None)]
+    assert [r.offset for r in spark.read.parquet(f"{scratch_dir}/out/quarantine/payments").collect()] == [3]
+
+
+def test_transactions_are_published_as_keyed_messages(spark, scratch_dir):
+    feed(spark, scratch_dir, TOPIC_SCHEMA, [[message("7,-5,2026-02-02 10:00:00.250", 0), message("x", 1)]],
+         lambda s: jobs.start_transaction_messages(s, f"{scratch_dir}/c", folder=f"{scratch_dir}/out", trigger=NOW))
+    got = spark.read.parquet(f"{scratch_dir}/out").collect()
+    assert [(bytes(r.key), bytes(r.value)) for r in got] == [(b"7", b"7,-5,2026-02-02 10:00:00")]
+
+
 def test_alerts_and_words_are_published(spark, scratch_dir):
     feed(spark, f"{scratch_dir}/a", TOPIC_SCHEMA, [[message("7,5,2026-02-02 10:00:00", 0), message("x", 1)]],
          lambda s: jobs.start_alerts(s, f"{scratch_dir}/a/c", folder=f"{scratch_dir}/a/out", trigger=NOW))

@@ -6,6 +6,8 @@ import os
 
 from streamlytics.plans.text import word_count, write_word_count
 from streamlytics.plans.transactions import route_transactions, write_routes
+from streamlytics.plans.users import index_users, user_indexing
+from streamlytics.sinks.index import stored_documents
 
 
 def test_word_count_written_as_text_lines(spark, data_dirs, scratch_dir):
@@ -26,3 +28,12 @@ def test_routes_write_one_folder_per_branch(spark, data_dirs, scratch_dir):
     back = spark.read.parquet(out)
     assert back.count() == routed.count()
     assert back.where("(branch = 'small' AND amount >= 1) OR (branch = 'large' AND amount <= 500)").count() == 0
+
+
+def test_users_are_indexed_ten_to_a_request(spark, data_dirs, scratch_dir):
+    kept = user_indexing(spark, data_dirs["odd"])
+    index_users(kept, scratch_dir + "/index")
+    assert spark.read.parquet(scratch_dir + "/index").agg({"actions": "max"}).first()[0] == 10
+    docs = stored_documents(spark, scratch_dir + "/index", "id string, name string")
+    assert docs.select("id", "name").exceptAll(kept.select("id", "name")).isEmpty()
+    assert docs.count() == kept.count()
