@@ -120,9 +120,18 @@ class Links:
                 self._join(a.members[i], b.members[j])
 
 
+def _unrepeated(rows: pa.Table) -> pa.Table:
+    """The first row of each vector, from rows sorted by cell and vec_id."""
+    cells, ids = rows.column("cell").to_numpy(), rows.column("vec_id").to_numpy()
+    new = np.ones(len(ids), bool)
+    new[1:] = (cells[1:] != cells[:-1]) | (ids[1:] != ids[:-1])
+    return rows if new.all() else rows.filter(pa.array(new))
+
+
 def _linker(cosine: float):
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "cell"):
+            rows = _unrepeated(rows)
             ids, sides = rows.column("vec_id").to_numpy(), rows.column("side").to_numpy()
             values = rows.column("embedding").combine_chunks()
             found = []
@@ -146,7 +155,8 @@ def _linker(cosine: float):
 def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Count each vector's links and label the groups that links form.
 
-    ``vectors`` has vec_id (unique, not null), embedding (array of numbers) and label; other columns are ignored.
+    ``vectors`` has vec_id, embedding (array of numbers) and label; other columns are ignored. Repeated rows are one
+    vector and give repeated results; a row without vec_id is linked with nothing.
     Two vectors are linked if their labels are equal and not null, their lengths are equal, and their cosine in
     double precision is at least ``cosine``. Null, empty and zero vectors, and those with a null or non-finite
     component, are linked with nothing. Returns vec_id, n_links, component_id (smallest vec_id reachable) and kept
@@ -158,7 +168,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     doubles = F.col("embedding").cast("array<double>")
     rows = vectors.select("vec_id", "label", doubles.alias("embedding"))
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = rows.where(F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0) & ~bad).select(
+    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0) & ~bad).select(
         "vec_id", F.xxhash64("label", F.size("embedding")).alias("key"), "embedding")
     cells = in_cells(usable, "key", "vec_id", F.lit(1), CELL_VECTORS).select("cell", "side", "vec_id", "embedding")
     linked = cut_lineage(cells.repartition("cell").sortWithinPartitions("cell", "vec_id").mapInArrow(
@@ -169,7 +179,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     return (
         vectors.select("vec_id").join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-                component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+                component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
     )
 
 

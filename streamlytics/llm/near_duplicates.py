@@ -166,7 +166,8 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose five-word shingle sets have a Jaccard similarity of 0.75 or more.
 
-    ``docs`` has doc_id (unique, not null) and text; other columns are ignored. Words are runs of characters
+    ``docs`` has doc_id and text; other columns are ignored. Repeated rows give repeated results; a row without
+    doc_id is labelled as a copy of others, but joins no texts itself. Words are runs of characters
     other than ASCII white space, A-Z lower-cased. A text of one to four words is one shingle. Null, empty and
     blank texts have no shingles and are linked with nothing. Returns doc_id, n_shingles, component_id (smallest
     doc_id reachable over links) and kept (the document is its component's smallest).
@@ -180,7 +181,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _sketches, "doc_id long, n_shingles long, set_hash binary, keys array<long>, sketch binary"))
     full = sketches.where("n_shingles > 0")
     firsts = full.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    copies = full.select("doc_id", "set_hash").join(firsts, "set_hash").select("doc_id", "first_id")
     distinct = full.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     keyed = distinct.select(F.explode("keys").alias("key"), "doc_id", "sketch")
     families = components(
@@ -196,8 +196,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(links).select(F.col("node").alias("first_id"), "component")
     component = F.coalesce("component", "first_id", "doc_id")
     return (
-        sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left").join(groups, "first_id", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        sketches.select("doc_id", "n_shingles", "set_hash").join(firsts, "set_hash", "left").join(groups, "first_id", "left")
+        .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
     )
 
 

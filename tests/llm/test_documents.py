@@ -108,6 +108,13 @@ def test_near_duplicates_in_chains_and_large_families(spark, monkeypatch):
     assert near_duplicates.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_of_repeated_rows(spark):
+    rows = [(None, "a b"), (3, "a b"), (3, "a b"), (2, "a b"), (None, "x y"), (None, None), (5, "c")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (None, 1, 2, False), (3, 1, 2, False), (3, 1, 2, False), (2, 1, 2, True), (None, 1, None, True), (None, 0, None, True), (5, 1, 5, True)]))
+
+
 def test_line_dedup_report(spark, data_dirs):
     for folder in data_dirs.values():
         got = sorted(map(tuple, line_dedup.line_dedup_report(spark, folder).collect()))

@@ -36,6 +36,13 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert embedding_links.link_embeddings(table.limit(0)).count() == 0
 
 
+def test_embedding_links_of_repeated_rows(spark):
+    rows = [(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (1, [1.0, 0.1], 1), (1, [1.0, 0.1], 1), (2, [1.0, 0.0], 1)]
+    got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (None, 0, None, True), (None, 0, None, True), (1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]))
+
+
 def test_token_counts_round_trip(spark, scratch_dir):
     random = np.random.default_rng(3)
     sizes = [0, 5, 70, 0, 1, 300, 2, 0]
