@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,21 +115,78 @@ class ItemAutomaton:
                     end_state = self.marked[self.link[end_state]]
         return spans, found
 
-    def clean(self, text: bytes, max_coverage: float) -> bytes | None:
-        """The text without item windows; None if they cover more than ``max_coverage`` of its words."""
-        words = alnum_words(text)
-        spans, _ = self.matches(words)
-        if sum(end - start for start, end in spans) > max_coverage * len(words):
-            return None
-        while spans:
-            places = [m.span() for m in _WORD.finditer(text)]
-            kept, at = [], 0
-            for start, end in spans:
-                kept.append(text[at : places[start][0]])
-                at = places[end - 1][1]
-            text = b"\n".join([*kept, text[at:]])
-            spans, _ = self.matches(alnum_words(text))  # words that have become neighbours
-        return text
+
+def merged(spans: Iterable[list[int]]) -> list[list[int]]:
+    """[start, end) spans in order, with those that overlap or touch made one."""
+    joined: list[list[int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    return joined
+
+
+def without(text: bytes, spans: list[list[int]]) -> bytes:
+    """The text with a line break in place of each span of words."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"\n".join([*kept, text[at:]])
+
+
+class ItemSearch:
+    """Searches texts for the items of all blocks. Only one block's automaton is in memory at a time."""
+
+    def __init__(self, blocks: list[Broadcast]):
+        self.blocks = list(blocks)
+        self.built: Broadcast | None = None
+        self.automaton: ItemAutomaton | None = None
+
+    def matches(self, texts: list[bytes | None]) -> list[tuple[int, list[list[int]], set[str]]]:
+        """Each text's number of words, merged spans of words inside item windows, and the items of those windows."""
+        results = [(0, [], set()) for _ in texts]
+        for block in self.blocks:
+            if block is not self.built:
+                self.automaton = None  # freed before the next is built
+                self.automaton = ItemAutomaton((name, alnum_words(text)) for name, text in block.value)
+                self.built = block
+            for at, text in enumerate(texts):
+                words = alnum_words(text)
+                spans, items = self.automaton.matches(words)
+                _, other_spans, other_items = results[at]
+                results[at] = len(words), merged(other_spans + spans) if other_spans else spans, other_items | items
+        self.blocks.reverse()  # the next search starts with the automaton at hand
+        return results
+
+    def clean(self, texts: list[bytes | None], max_coverage: float) -> list[bytes | None]:
+        """The texts without item windows; None for those of which windows cover more than ``max_coverage``."""
+        texts = list(texts)
+        left, limit = [at for at, text in enumerate(texts) if text], max_coverage
+        while left:
+            cut = []
+            for at, (n_words, spans, _) in zip(left, self.matches([texts[at] for at in left]), strict=True):
+                if sum(end - start for start, end in spans) > limit * n_words:
+                    texts[at] = None
+                elif spans:
+                    texts[at] = without(texts[at], spans)
+                    cut.append(at)
+            left, limit = cut, 1  # words that have become neighbours can match, but no longer remove the text
+        return texts
+
+
+def _item_blocks(items: DataFrame, block_bytes: int) -> list[Broadcast]:
+    """Broadcast blocks of items (id, text); only one block at a time is in the driver."""
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = int(size // block_bytes) + 1
+    shared = []
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        rows = part.select(F.col("item_id").cast("string"), as_bytes()).distinct().collect()
+        shared.append(items.sparkSession.sparkContext.broadcast([(row.item_id or "", row.text) for row in rows]))
+    return shared
 
 
 def _automata(items: DataFrame, block_bytes: int) -> Iterator:
@@ -196,21 +254,23 @@ def remove_contamination(
     """Cut benchmark passages out of documents, and drop documents that mostly consist of them.
 
     Matches are those of ``find_contamination``. A cut leaves a line break. A document goes when matches cover
-    more than ``max_coverage`` of its words. With items in several blocks, each block's passages are cut before the
-    next is searched. All columns stay as they are; n_chars, if there, follows the text.
+    more than ``max_coverage`` of its words, those of all items taken together. Passages that only arise where a
+    cut joins two ends are cut too. All columns stay as they are; n_chars, if there, follows the text.
     """
     columns = docs.columns
-    for automaton in _automata(items, block_bytes):
-        def clean(batches: Iterable[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = [t.as_py() for t in batch.column("text")]
-                cleaned = [t and automaton.value.clean(t, max_coverage) for t in texts]
-                kept = pa.array([new is not None or old is None for old, new in zip(texts, cleaned, strict=True)])
-                at = batch.schema.get_field_index("text")
-                yield batch.set_column(at, "text", pa.array(cleaned, pa.binary())).filter(kept)
-
-        binary = docs.withColumn("text", F.col("text").cast("binary"))
-        docs = binary.mapInArrow(clean, binary.schema).withColumn("text", F.col("text").cast("string"))
+    blocks = _item_blocks(items, block_bytes)
+
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = ItemSearch(blocks)
+        for batch in batches:
+            texts = [t.as_py() for t in batch.column("text")]
+            cleaned = search.clean(texts, max_coverage)
+            kept = pa.array([new is not None or old is None for old, new in zip(texts, cleaned, strict=True)])
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(cleaned, pa.binary())).filter(kept)
+
+    binary = docs.withColumn("text", F.col("text").cast("binary"))
+    docs = binary.mapInArrow(clean, binary.schema).withColumn("text", F.col("text").cast("string"))
     if "n_chars" in columns:
         docs = docs.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.char_length("text").cast("long"))
                                .otherwise(F.col("n_chars")))

@@ -65,12 +65,21 @@ def test_contamination_of_odd_rows(spark):
         assert sorted(map(tuple, found.select("doc_id", "n_words", "n_hit").collect())) == want
         clean = decontamination.remove_contamination(frame(spark, TEXTS), items, 0.9, block_bytes)
         left = {row.doc_id: row.text for row in clean.collect()}
-        assert left[0].split() in (["x", "y"], ["x", "a", "l", "y"]) and left[5] == "one short" and left[4] is None and left[3] == ""
+        assert left[0].split() == ["x", "y"] and left[5] == "one short" and left[4] is None and left[3] == ""
         assert 1 not in left and 9 in left
         assert not any(hit for _, _, hit, *_ in contamination(left.items(), enumerate(ITEMS)))
     assert decontamination.find_contamination(frame(spark, TEXTS), items.limit(0)).agg({"n_hit": "sum"}).first()[0] == 0
 
 
+def test_coverage_counts_the_items_of_all_blocks(spark):
+    own, first, second = ([f"{name}{i}" for i in range(n)] for name, n in (("own", 40), ("first", 30), ("second", 30)))
+    items = spark.createDataFrame([(i, " ".join(part)) for i, part in enumerate((first, second, first[25:] + second[:5]))], "item_id long, text string")
+    texts = [" ".join([*own, *first, *own[:20], *second]), " ".join([*own * 2, *first, *second]), " ".join([*own * 2, *first[:28], *second[2:]])]
+    for block_bytes in (decontamination.BLOCK_BYTES, 200, 75):
+        clean = decontamination.remove_contamination(frame(spark, texts), items, 0.45, block_bytes).collect()
+        assert {row.doc_id: row.text.split() for row in clean} == {1: own * 2, 2: own * 2}
+
+
 def components(docs):
     """Brute-force near-duplicate groups: doc_id -> (shingles, smallest reachable doc_id)."""
     sets = {}
