@@ -14,8 +14,10 @@ RULES = [
 ]
 #: Share of a host's score that moves on along links.
 DAMPING = 0.85
-#: Steps of propagation; what is still moving then is DAMPING ** STEPS of all.
-STEPS = 12
+#: Propagation ends when no host's score has grown by more than this share of itself since the last look.
+TOLERANCE = 1e-6
+#: Steps of propagation between two looks, at which the scores are saved.
+STEPS = 8
 #: A host without a rule is blocked if its distrust exceeds its trust this many times.
 THRESHOLD = 1.0
 
@@ -46,12 +48,15 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return found
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of trust along links and of distrust against them.
 
     ``seeds`` has host, trust and distrust (the scores that restarts return to), ``links`` source, target and
     weight. Returns host, trust and distrust. A host's outgoing share is split by weight; a host without links in
     a direction passes nothing on. Links of a host to itself don't count.
+
+    Scores only grow from step to step. Each host's growth is measured against its own score, so a host far from
+    every seed, whose score is small, is reached and settled like any other.
     """
     links = links.where("source != target")
     both = links.select(F.lit("trust").alias("kind"), "source", "target", "weight").unionByName(
@@ -61,14 +66,16 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps:
         "kind", "source", "target", (F.col("weight") / F.col("total") * damping).alias("share")))
     start = cut_lineage(seeds.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) as (kind, score)")).where("score > 0"))
     restart = start.withColumn("score", F.col("score") * (1 - damping))
-    scores = restart
-    if not shares.isEmpty():
-        for step in range(1, steps + 1):
+    scores, moving = restart, not shares.isEmpty()
+    while moving:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STEPS):
             moved = scores.withColumnRenamed("host", "source").join(shares, ["kind", "source"]).select(
                 F.col("target").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"))
             scores = restart.unionByName(moved).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-            if step % 4 == 0:
-                scores = cut_lineage(scores)
+        scores = cut_lineage(scores)
+        growth = F.col("score") - F.coalesce("before", F.lit(0.0))
+        moving = not scores.join(before, ["host", "kind"], "left").where(growth > tolerance * F.col("score")).isEmpty()
     return scores.groupBy("host").agg(
         *(F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")))
 

@@ -81,10 +81,16 @@ def test_pages_are_judged_by_rule_then_by_links(spark):
 def test_trust_spreads_like_personalised_pagerank(spark):
     links = [("a", "b", 1.0), ("a", "c", 3.0), ("b", "c", 1.0), ("c", "a", 1.0), ("c", "c", 9.0)]
     seeds = spark.createDataFrame([("a", 2.0, 0.0), ("c", 0.0, 1.0)], "host string, trust double, distrust double")
-    got = {r.host: r for r in host_trust.spread(seeds, spark.createDataFrame(links, "source string, target string, weight double"), steps=60).collect()}
+    got = {r.host: r for r in host_trust.spread(seeds, spark.createDataFrame(links, "source string, target string, weight double")).collect()}
     move = np.array([[0, 0, 1], [0.25, 0, 0], [0.75, 1, 0]])
     want = np.linalg.solve(np.eye(3) - 0.85 * move, 0.15 * np.array([2.0, 0, 0]))
-    assert np.allclose([got[h].trust for h in "abc"], want, atol=1e-3)
+    assert np.allclose([got[h].trust for h in "abc"], want, rtol=1e-5, atol=0)
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(0, "http://bad.com/de/", None), *((i, f"http://h{i}.net/", f"<a href='//{f'h{i - 1}.net' if i > 1 else 'bad.com'}/'>") for i in range(1, 31))]
+    got = host_trust.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(got) == 31 and {r.verdict for r in got} == {"block"}
 
 
 def documents(spark, n=2000):
