@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,47 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 4 << 20) -> DataFrame:
+#: Bytes of token files that one task reads, about.
+TASK_BYTES = 128 << 20
+
+
+def _open_shared(path: str) -> BinaryIO:
+    return open(path.removeprefix("file:"), "rb")
+
+
+def _range_reader(open_file: Callable[[str], BinaryIO], block_bytes: int):
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                with open_file(file) as stream:
+                    stream.seek(block * block_bytes)
+                    tokens = stream.read(block_bytes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file]), pa.array([block], pa.int64()), pa.array([tokens], pa.binary())], ["file", "block", "tokens"])
+    return read
+
+
+def read_token_blocks(
+    spark: SparkSession, path: str, block_bytes: int = 4 << 20, open_file: Callable[[str], BinaryIO] | None = None
+) -> DataFrame:
     """Blocks (file, block, tokens) of flat token files; ``block_bytes`` must be a multiple of an id's width.
 
-    Spark reads each file as one value, so shards should stay well below 2 GB.
+    Tasks read only their byte ranges, so a file of any size is shared among them. They open files in shared
+    folders themselves. For other stores, ``open_file`` opens a path, as Spark writes it, for reading with seek;
+    without it Spark loads each of their files as one value, and refuses those over 2 GB.
     """
     files = spark.read.format("binaryFile").load(path)
     last = F.greatest(F.ceil(F.col("length") / block_bytes) - 1, F.lit(0))
-    blocks = files.select(F.col("path").alias("file"), "content", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
-    start = (F.col("block") * block_bytes + 1).cast("int")
-    return blocks.select("file", "block", F.substring("content", start, F.lit(block_bytes)).alias("tokens"))
+    block = F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block")
+    size, n_blocks, other = files.agg(
+        F.sum("length"), F.sum(last + 1), F.coalesce(F.bool_or(~F.col("path").startswith("file:")), F.lit(False))).first()
+    if other and open_file is None:
+        start = (F.col("block") * block_bytes + 1).cast("int")
+        return files.select(F.col("path").alias("file"), "content", block).select(
+            "file", "block", F.substring("content", start, F.lit(block_bytes)).alias("tokens"))
+    tasks = max(1, min(n_blocks or 0, max(spark.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES)))
+    return files.select(F.col("path").alias("file"), block).repartition(tasks).mapInArrow(
+        _range_reader(open_file or _open_shared, block_bytes), "file string, block long, tokens binary")
 
 
 def _scanner(separator: int, dtype: str):

@@ -56,6 +56,17 @@ def test_token_counts_round_trip(spark, scratch_dir):
         assert found == {"a.bin": sizes, "b.bin": [*sizes[:6], 1], "empty.bin": []}
 
 
+def test_token_files_may_exceed_what_spark_loads_as_one_value(spark, scratch_dir):
+    np.array([5, 6, 0, 7, 0], "<u2").tofile(f"{scratch_dir}/a 100%25.bin")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 4)
+    try:
+        got = token_counts.document_tokens(token_counts.read_token_blocks(spark, scratch_dir, 4), 0).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert sorted((r.document, r.start, r.n_tokens) for r in got) == [(0, 0, 2), (1, 3, 1)]
+
+
 PAGES = [
     (1, "http://good.org/a", '<a href="http://fine.net/x">'), (2, "http://WWW.fine.net/?q", None),
     (3, "https://bad.com/de/1", ""), (4, "https://shady.net/p#/de/", "<a href='//bad.com/'><a href=/local>"),
