@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -27,6 +28,17 @@ NOTICES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    *((label, f"Licensed under Creative Commons {name} {version}") for label, name, version in (
+        ("cc-by", "Attribution", "4.0 International"), ("cc-by", "Attribution", "3.0 Unported"),
+        ("cc-by-sa", "Attribution-ShareAlike", "4.0 International"), ("cc-by-sa", "Attribution-ShareAlike", "3.0 Unported"),
+        ("cc-by-nc", "Attribution-NonCommercial", "4.0 International"), ("cc-by-nc", "Attribution-NonCommercial", "3.0 Unported"),
+        ("cc-by-nd", "Attribution-NoDerivatives", "4.0 International"), ("cc-by-nd", "Attribution-NoDerivs", "3.0 Unported"),
+        ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike", "4.0 International"),
+        ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike", "3.0 Unported"),
+        ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives", "4.0 International"),
+        ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs", "3.0 Unported"))),
     ("all-rights-reserved", "All rights reserved"),
 ]
 
@@ -46,42 +58,65 @@ class Template:
         self.needed = math.ceil(threshold * len(self.words) - 1e-9)
         self.prefix = self.words[: len(self.words) - self.needed + 1]
         self.block = 2 * len(words)
+        #: Templates that hold all words of this one and more.
+        self.larger: list[Template] = []
+        #: Words that tell this template from those nested in it; a match needs them all.
+        self.required: set[bytes] = set()
 
 
-def containment(words: list[bytes], places: list[int], template: Template) -> float:
-    """The largest share of the template's words in a stretch of ``template.block`` words that holds one of ``places``."""
-    wanted, best, done = set(template.words), 0, 0
+def nest(templates: list[Template]) -> None:
+    """Tell templates which others they are nested in, and by which words they differ from those nested in them."""
+    for template in templates:
+        for other in templates:
+            if set(template.words) < set(other.words):
+                template.larger.append(other)
+                other.required |= set(other.words) - set(template.words)
+
+
+def stretches(words: list[bytes], places: list[int], template: Template) -> list[tuple[int, int, float]]:
+    """Where the template matches near one of ``places``: first and last word, and the share of its words between them.
+
+    Only the last ``template.block`` words before each end count. Starts and ends never decrease.
+    """
+    wanted, found, done = set(template.words), [], 0
+    last: dict[bytes, int] = {}
     for at in places:
-        start, end = max(done, at - template.block + 1), min(len(words), at + template.block)
-        held: Counter[bytes] = Counter()
-        for i in range(start, end):
-            if i - start >= template.block and words[i - template.block] in wanted:
-                gone = words[i - template.block]
-                held[gone] -= 1
-                if not held[gone]:
-                    del held[gone]
+        end = min(len(words), at + template.block)
+        for i in range(max(done, at - template.block + 1), end):
             if words[i] in wanted:
-                held[words[i]] += 1
-                best = max(best, len(held))
-        done = max(done, end - template.block + 1)
-    return best / len(template.words) if best >= template.needed else 0.0
+                last[words[i]] = i
+                if len(last) >= template.needed:
+                    held = {word: place for word, place in last.items() if place > i - template.block}
+                    if len(held) >= template.needed and template.required <= held.keys():
+                        found.append((min(held.values()), i, len(held) / len(wanted)))
+        done = max(done, end)
+    return found
+
+
+def _inside(start: int, end: int, others: list[tuple[int, int, float]]) -> bool:
+    at = bisect_left(others, end, key=lambda other: other[1])
+    return at < len(others) and others[at][0] <= start
 
 
 def matching_notices(
     words: list[bytes], present: set[bytes], by_word: dict[bytes, list[Template]]
 ) -> dict[str, float]:
-    """Labels of the templates found in ``words`` with their containment; of nested templates only the largest counts."""
+    """Labels of the templates found in ``words`` with their containment; a match inside that of a larger template doesn't count."""
     places: dict[Template, list[int]] = {}
     for at, word in enumerate(words):
         for template in by_word.get(word, ()):
             places.setdefault(template, []).append(at)
     found = {
-        template: share for template, at in places.items()
+        template: stretches(words, at, template) for template, at in places.items()
         if len(present.intersection(template.words)) >= template.needed  # length filter
-        and (share := containment(words, at, template))
     }
-    sets = [set(template.words) for template in found]
-    return {t.label: share for t, share in found.items() if not any(set(t.words) < other for other in sets)}
+    labels: dict[str, float] = {}
+    for template, matches in found.items():
+        larger = [found[other] for other in template.larger if found.get(other)]
+        for start, end, share in matches:
+            if share > labels.get(template.label, 0.0) and not any(_inside(start, end, others) for others in larger):
+                labels[template.label] = share
+    return labels
 
 
 def _frequencies(words: frozenset[bytes]):
@@ -136,7 +171,7 @@ def scan_licenses(
 
     ``docs`` has doc_id and text; other columns are ignored. Words are runs of digits, letters (A-Z lower-cased)
     and non-ASCII characters. A phrase is found where its words stand consecutively. A notice is found where a
-    stretch of twice its length holds at least ``threshold`` of its distinct words, in any order. Template words
+    stretch of twice its length holds at least ``threshold`` of its distinct words, in any order; a notice inside a larger one doesn't count. Template words
     are ordered by how many documents hold them; only stretches near one of a template's rarest words are compared,
     which loses no match. Returns doc_id, n_words, n_base (phrase places), first_word and last_word (their smallest
     and largest start, or null), base_labels (of phrases), labels (of phrases and notices), both sorted and joined
@@ -148,6 +183,7 @@ def scan_licenses(
     counts = texts.select("text").mapInArrow(_frequencies(words), "word binary, n long").groupBy("word").agg(F.sum("n"))
     frequency = {bytes(word): n for word, n in counts.collect()}  # one row per template word
     templates = [Template(label, notice, frequency, threshold) for label, notice in split]
+    nest(templates)
     return texts.mapInArrow(
         _scanner(templates, [(alnum_words(phrase.encode()), label) for phrase, label in phrases.items()]),
         "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")

@@ -163,6 +163,14 @@ def test_license_notices_match_by_containment(spark):
     assert got == {0: ("cc-by-nc", 0), 1: ("all-rights-reserved", 0), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("bsd", 0), 6: ("mit", 1000), 7: ("", 0)}
 
 
+def test_nested_license_notices_count_where_they_stand_alone(spark):
+    short, share, full = "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "This is licensed under a Creative Commons {} 4.0 International License."
+    texts = [f"{short} {'text ' * 50} {share}", f"{share} {share}", f"{short} {share}", full.format("Attribution"),
+             full.format("Attribution-ShareAlike"), full.format("Attribution-NonCommercial"), full.format("Attribution-NonCommercial-ShareAlike")]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
+    assert got == {0: "cc-by,cc-by-sa", 1: "cc-by-sa", 2: "cc-by,cc-by-sa", 3: "cc-by", 4: "cc-by-sa", 5: "cc-by-nc", 6: "cc-by-nc-sa"}
+
+
 def test_toxicity_on_held_out_labels(spark, data_dirs):
     folder = data_dirs["sf0.001"].replace("sf0.001", "sf0.01")
     labels = dict(rows(folder, "SELECT doc_id, toxic FROM labels"))
