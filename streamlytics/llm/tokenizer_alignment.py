@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from streamlytics.llm.blocks import answered, by_slot, ids_of, in_blocks, pack, sums, unpack
 from streamlytics.llm.shared import table
 
+#: Words of text from which a block is full. Its distinct words are held with their tokens.
+BLOCK_WORDS = 1_500_000
 #: How byte-level BPE cuts text before merging.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -81,7 +83,8 @@ class _Aligned:
     def __init__(self, byte_bpe: ByteBpe, piece_bpe: PieceBpe):
         self.sides = byte_bpe, piece_bpe
         self.slots: dict[str, int] = {}
-        self.tokens: tuple[list[list[int]], list[list[int]]] = [], []
+        self.tokens: tuple[list[np.ndarray], list[np.ndarray]] = [], []
+        self.lengths: tuple[list[int], list[int]] = [], []
         self.bad: set[int] = set()
         self.ids, self.runs, self.words = [], [], 0
 
@@ -105,8 +108,10 @@ class _Aligned:
             for side, found in zip(self.sides, both, strict=True):
                 if b"".join(map(side.token.__getitem__, found[slot - known])) != whole:
                     self.bad.add(slot)
-        for kept, found in zip(self.tokens, both, strict=True):
-            kept.extend([] if slot in self.bad else each for slot, each in enumerate(found, known))
+        for tokens, lengths, found in zip(self.tokens, self.lengths, both, strict=True):
+            found = [[] if slot in self.bad else each for slot, each in enumerate(found, known)]
+            tokens.append(_flat(found))
+            lengths += map(len, found)
 
     def _align(self) -> None:
         """Links, groups and their text for every stretch.
@@ -117,13 +122,13 @@ class _Aligned:
         if self.bad:
             bad = np.fromiter(self.bad, np.int64)
             self.runs = [run[:0] if np.isin(run, bad).any() else run for run in self.runs]
-        tokens = [_flat(side) for side in self.tokens]
+        tokens = [np.concatenate([*side, np.zeros(0, np.int64)]) for side in self.tokens]
         ends = []
         for side, found in zip(self.sides, tokens, strict=True):
             size = np.zeros(max(side.token) + 1, np.int64)
             size[list(side.token)] = [len(token) for token in side.token.values()]
             ends.append(np.cumsum(size[found]))
-        self.n_tokens = [np.fromiter(map(len, side), np.int64, len(side)) for side in self.tokens]
+        self.n_tokens = [np.array(lengths, np.int64) for lengths in self.lengths]
         limits = np.concatenate([[0], ends[0]])[np.cumsum(self.n_tokens[0])]  # where each stretch ends
         links, groups = np.union1d(*ends), np.intersect1d(*ends, assume_unique=True)
         self.link_ends = np.searchsorted(links, limits, "right")
@@ -188,7 +193,7 @@ class Alignment:
 
         files = docs.sparkSession.sparkContext.broadcast((byte_bpe, piece_bpe))
         texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-        self._blocks = in_blocks(texts, start, "a long, b long, n long")
+        self._blocks = in_blocks(texts, start, "a long, b long, n long", BLOCK_WORDS)
 
     def pairs(self) -> DataFrame:
         """Every linked pair: the ids a and b, its count of links, and best, 1 if no pair of that b has more."""

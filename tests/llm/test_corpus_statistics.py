@@ -31,6 +31,7 @@ def lower(text: str | None) -> str:
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(blocks.in_blocks, "__defaults__", (50,))
+    monkeypatch.setattr(tokenizer_alignment, "BLOCK_WORDS", 50)
 
 
 @pytest.fixture(scope="module")
