@@ -84,7 +84,7 @@ def in_blocks(docs: DataFrame, start: Callable[[], Block], items: str, limit: in
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([number], pa.int64()), "slot": pa.nulls(1, pa.int32()), **last, "docs": pa.array([block.docs()], pa.binary())})
 
-        for batch in batches:
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
             block = block or start()
             block.add(batch)
             if block.words >= limit:
