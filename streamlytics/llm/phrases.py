@@ -21,6 +21,9 @@ COVERED = 50
 #: Phrases returned for each language.
 TOP = 2000
 
+#: Words of text from which a block is full. The index and the phrases it lists take about 100 bytes a word.
+BLOCK_WORDS = 2_000_000
+
 #: Lower-cases A-Z and turns what ends a piece of text into a full stop, which no word can hold then.
 _PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
@@ -153,7 +156,7 @@ def collocations(
     Returns lang, rank, phrase, a, l, r, n (words of the language) and score.
     """
     texts = docs.select(as_bytes(), F.coalesce("lang", F.lit("und")).alias("lang"))
-    blocks = in_blocks(texts, _Pieces, "lang string, word binary, n long")
+    blocks = in_blocks(texts, _Pieces, "lang string, word binary, n long", BLOCK_WORDS)
     items = blocks.where("slot is not null")
     totals = items.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = items.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
@@ -163,7 +166,8 @@ def collocations(
     answers = items.join(words.select("lang", "word", "id"), ["lang", "word"]).select("block", "slot", "id")
     found = answered(blocks, answers, _index(length), ", ".join(f"{name} long" for name in [*ids, "n"]))
     phrase = F.filter(F.array(*ids), lambda word: word >= 0).alias("phrase")
-    phrases = saved(found.groupBy(*ids).agg(F.sum("n").alias("a")).where(F.col("a") >= min_count).select(phrase, "a"), "phrases")
+    # A block lists each phrase once, so adding up before the shuffle would gain nothing.
+    phrases = saved(found.repartition(*ids).groupBy(*ids).agg(F.sum("n").alias("a")).where(F.col("a") >= min_count).select(phrase, "a"), "phrases")
 
     counts = phrases.unionByName(words.select(F.array("id").alias("phrase"), "a"))
     scored = _cuts(_uncovered(phrases, length, covered), counts)

@@ -31,7 +31,8 @@ def lower(text: str | None) -> str:
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(blocks.in_blocks, "__defaults__", (50,))
-    monkeypatch.setattr(tokenizer_alignment, "BLOCK_WORDS", 50)
+    for operator in (phrases, tokenizer_alignment):
+        monkeypatch.setattr(operator, "BLOCK_WORDS", 50)
 
 
 @pytest.fixture(scope="module")
