@@ -21,8 +21,8 @@ COVERED = 50
 #: Phrases returned for each language.
 TOP = 2000
 
-#: Words of text from which a block is full. The index and the phrases it lists take about 100 bytes a word.
-BLOCK_WORDS = 2_000_000
+#: Words of text from which a block is full. The larger it is, the fewer blocks list the same phrase.
+BLOCK_WORDS = 6_000_000
 
 #: Lower-cases A-Z and turns what ends a piece of text into a full stop, which no word can hold then.
 _PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
@@ -42,17 +42,18 @@ class PhraseIndex:
     """
 
     def __init__(self, words: np.ndarray):
-        self.words = np.concatenate([[0], words])
-        self.rows = np.flatnonzero(self.words)
-        self.interval = np.zeros(len(self.rows), np.int64)
+        self.words = np.concatenate([[0], words]).astype(np.int32)
+        self.rows = np.flatnonzero(self.words).astype(np.int32)
+        self.interval = np.zeros(len(self.rows), np.int32)
         self._sort()
 
     def _sort(self) -> None:
-        key = self.words[self.rows] * (int(self.interval.max(initial=0)) + 1) + self.interval
+        key = self.words[self.rows] * np.int64(self.interval.max(initial=0) + 1) + self.interval
         order = np.argsort(key)
         self.rows, key = self.rows[order], key[order]
+        del order
         first = np.diff(key, prepend=-1) != 0
-        self.interval, self.starts = np.cumsum(first) - 1, np.flatnonzero(first)
+        self.interval, self.starts = np.cumsum(first, dtype=np.int32) - 1, np.flatnonzero(first)
 
     def extend(self) -> None:
         before = self.words[self.rows - 1] != 0
@@ -96,6 +97,7 @@ def _index(length: int):
     def phrases(data: bytes, found: pa.Table) -> pa.Table:
         """Counts of a block's phrases of frequent words, by word ids; ids are -1 after the end of a shorter phrase."""
         docs = unpack(data)
+        # The slots' ids are numbered again in 32 bits.
         ids = by_slot(found, "id", int(docs["n_slots"]) + 1)  # ids start at 1, and the end of a piece (-1) has 0
         known, short = np.unique(np.append(ids, 0), return_inverse=True)
         index, tables = PhraseIndex(short[docs["sequence"]]), []
