@@ -42,3 +42,8 @@ def shift_seconds(ts: Column, seconds: float) -> Column:
 def hour_start(ts: Column) -> Column:
     """The UTC hour an instant falls in (``date_trunc('hour')`` in a UTC session)."""
     return floor_time(ts, 3600)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date an instant falls in."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))

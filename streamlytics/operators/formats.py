@@ -12,6 +12,7 @@ capture rows after narrowing to the decoded columns.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +39,14 @@ def _split_valid(tagged: DataFrame, typed_cols: list[str], dedupe: bool) -> Deco
     """Split a frame tagged with ``_ok`` into deduplicated valid rows and quarantine."""
     tagged = tagged.withColumn("is_valid", F.coalesce(F.col("_ok"), F.lit(False))).drop("_ok")
     ok = F.col("is_valid")
-    valid = tagged.where(ok).select("topic", "partition", "offset", *typed_cols)
+    valid = tagged.select("topic", "partition", "offset", *typed_cols, "is_valid")
     quarantine = tagged.where(~ok).select("topic", "partition", "offset", "value")
     checked = tagged.select("topic", "partition", "offset", "is_valid")
     if dedupe:
-        valid = distinct_messages(valid)
+        valid = distinct_messages(valid)  # before the filter, which would otherwise decode each message once more
         quarantine = distinct_messages(quarantine)
         checked = distinct_messages(checked)
-    return Decoded(valid, quarantine, checked)
+    return Decoded(valid.where("is_valid").drop("is_valid"), quarantine, checked)
 
 
 # --- transactions: CSV ``account_id,amount,transaction_time`` -----------------
@@ -106,33 +107,34 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
 CLICK_TIME = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{3})\z"
 
 
-def _json_value(text: Column) -> Column:
-    """``text`` parsed between fixed marks, so that anything before or after its JSON value shows.
+def _read_json(text: Column, fields: Mapping[str, str]) -> Column:
+    """The ``fields`` (name and type) of a text that is one JSON object, as a struct with the verdict ``ok``.
 
-    The parser itself ignores text that follows a complete value.
+    A field that is absent or null is null. The object is not ok if a field has another JSON type or is out of
+    range; other fields may hold anything. The parser ignores what follows a complete value, so the text is read
+    inside an array and its keys inside an object: no text can close both.
     """
-    return F.try_parse_json(F.concat(F.lit('{"m":['), text, F.lit('],"end":1}')))
-
-
-def _json_type(parsed: Column, path: str) -> Column:
-    """Name of the JSON type at ``path``, such as ``STRING`` or ``OBJECT<...>``; null if there is nothing."""
-    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-
-
-def _is_object(parsed: Column) -> Column:
-    """The text was one JSON object and nothing else."""
-    return _json_type(parsed, "$.m[0]").startswith("OBJECT") & _json_type(parsed, "$.m[1]").isNull() & (
-        _json_type(parsed, "$.end").isNotNull())
-
-
-def _field(parsed: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """A top-level field as ``kind``, and whether it is absent, null or of the matching JSON type and range."""
-    path = f"$.m[0].{name}"
-    found = _json_type(parsed, path)
-    value = F.try_variant_get(parsed, path, kind)
-    number = found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE", "FLOAT")
-    fits = {"string": found == "STRING", "double": number}.get(kind, found == "BIGINT")
-    return F.when(fits, value), found.isNull() | (found == "VOID") | (fits & value.isNotNull())
+    names = ", ".join(f"{name} {'variant' if kind == 'string' else kind}" for name, kind in fields.items())
+    inside = F.from_json(
+        F.concat(F.lit('{"m":['), text, F.lit('],"end":1}')), f"m array<struct<{names}>>, end int, _malformed string",
+        {"columnNameOfCorruptRecord": "_malformed", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    keys = F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}")))
+
+    def checked(parsed: Column) -> Column:
+        found = F.get(parsed["inside"]["m"], F.lit(0))
+        ok = parsed["inside"]["_malformed"].isNull() & found.isNotNull() & (F.size(parsed["inside"]["m"]) == 1) & (
+            parsed["inside"]["end"] == 1) & (parsed["keys"] == F.array(F.lit("m")))
+        values = []
+        for name, kind in fields.items():
+            value = found[name]
+            if kind == "string":
+                ok = ok & F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+                value = F.try_variant_get(value, "$", "string")
+            values.append(value.alias(name))
+        return F.struct(*values, F.coalesce(ok, F.lit(False)).alias("ok"))
+
+    # A lambda's argument is computed once, however often the lambda names it.
+    return F.get(F.transform(F.array(F.struct(inside.alias("inside"), keys.alias("keys"))), checked), F.lit(0))
 
 
 def parse_click_time(text: Column, twelve_hour: bool = True) -> Column:
@@ -167,12 +169,10 @@ def decode_clicks(topic: DataFrame, dedupe: bool = True, twelve_hour: bool = Tru
     Valid means a JSON object with a string ``page`` (not null) and a string
     ``timestamp`` in the producer's pattern; unknown fields are ignored.
     """
-    parsed = topic.withColumn("_j", _json_value(_text()))
-    time, _ = _field(F.col("_j"), "timestamp", "string")
-    page, _ = _field(F.col("_j"), "page", "string")
-    tagged = parsed.select(
-        "topic", "partition", "offset", "value", "timestamp",
-        parse_click_time(time, twelve_hour).alias("event_time"), page.alias("page"), _is_object(F.col("_j")).alias("_object"),
+    read = topic.withColumn("_json", _read_json(_text(), {"timestamp": "string", "page": "string"}))
+    tagged = read.select(
+        "topic", "partition", "offset", "value", "timestamp", F.col("_json.ok").alias("_object"),
+        parse_click_time(F.col("_json.timestamp"), twelve_hour).alias("event_time"), "_json.page",
     ).withColumn("_ok", F.col("_object") & F.col("event_time").isNotNull() & F.col("page").isNotNull())
     return _split_valid(tagged, ["timestamp", "event_time", "page"], dedupe)
 
@@ -205,15 +205,9 @@ def decode_payments(topic: DataFrame, dedupe: bool = True) -> Decoded:
     value that is not a JSON object or holds a field of the wrong JSON type
     (a quoted number, a fractional id, an id beyond its integer range) is malformed.
     """
-    parsed = topic.withColumn("_j", _json_value(_text()))
-    fields = {name: _field(F.col("_j"), name, kind) for name, kind in PAYMENT_FIELDS.items()}
-    ok = _is_object(F.col("_j"))
-    for _, fits in fields.values():
-        ok = ok & fits
-    tagged = parsed.select(
-        "topic", "partition", "offset", "value", "timestamp",
-        *(value.alias(name) for name, (value, _) in fields.items()), ok.alias("_ok"),
-    )
+    read = topic.withColumn("_json", _read_json(_text(), PAYMENT_FIELDS))
+    tagged = read.select(
+        "topic", "partition", "offset", "value", "timestamp", *(f"_json.{name}" for name in PAYMENT_FIELDS), F.col("_json.ok").alias("_ok"))
     return _split_valid(tagged, ["timestamp", *PAYMENT_FIELDS], dedupe)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlytics.functions.time import hour_start
+from streamlytics.functions.time import hour_start, utc_day
 from streamlytics.operators.aggregates import top_k
 from streamlytics.operators.formats import Decoded, decode_behavior
 from streamlytics.operators.windows import tumbling
@@ -86,13 +86,13 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     carts = steps.where(F.col("behavior") == "cart").select("user_id", "at").distinct()
     reached = carts.join(users, "user_id").where("at >= viewed").groupBy("user_id").agg(
         F.lit(1).alias("carter"), F.max(F.when(F.col("at") <= F.col("last_buy"), 1)).alias("buyer"))
-    return users.join(reached, "user_id", "left").groupBy(F.to_date("viewed").alias("day")).agg(
+    return users.join(reached, "user_id", "left").groupBy(utc_day(F.col("viewed")).alias("day")).agg(
         F.count(F.lit(1)).alias("viewers"), F.count("carter").alias("carters"), F.count("buyer").alias("buyers"))
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped by the day they first appear, and the share of each group active on every later day."""
-    days = behavior_rows(spark, data_dir).select("user_id", F.to_date("transaction_time").alias("_day")).distinct()
+    days = behavior_rows(spark, data_dir).select("user_id", utc_day(F.col("transaction_time")).alias("_day")).distinct()
     cohorts = days.withColumn("cohort_day", F.min("_day").over(Window.partitionBy("user_id")))
     active = cohorts.groupBy("cohort_day", F.date_diff("_day", "cohort_day").alias("day_number")).agg(
         F.count(F.lit(1)).alias("active_users"))

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlytics.functions.time import hour_start, shift_seconds
+from streamlytics.functions.time import hour_start, shift_seconds, utc_day
 from streamlytics.operators.aggregates import top_k
 from streamlytics.operators.folds import fold, running_fold
 from streamlytics.operators.formats import Decoded, decode_transactions, encode_transactions, transaction_columns
@@ -229,7 +229,7 @@ def longest_rising_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Long runs show someone feeling for a card's limit.
     """
-    txns = transactions(spark, data_dir).withColumn("day", F.to_date("transaction_time"))
+    txns = transactions(spark, data_dir).withColumn("day", utc_day(F.col("transaction_time")))
     one, amount = F.lit(1).cast("bigint"), F.col("amount")
     folded = fold(
         txns, ["account_id", "day"], ["transaction_time", "partition", "offset"], time_chunk("transaction_time"),

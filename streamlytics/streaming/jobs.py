@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlytics.functions.lookup import index_document_id, province_name
+from streamlytics.functions.time import utc_day
 from streamlytics.operators.formats import (
     decode_clicks, decode_payments, decode_transactions, encode_click_statistics, encode_transactions, payment_time,
 )
@@ -198,7 +199,7 @@ def start_archive(topic: DataFrame, kind: str, path: str, checkpoint: str, trigg
     message is stored once, however late.
     """
     decoded = ARCHIVES[kind](topic)
-    valid = distinct_stream_messages(decoded.valid, captured).withColumn("day", F.to_date("event_at"))
+    valid = distinct_stream_messages(decoded.valid, captured).withColumn("day", utc_day(F.col("event_at")))
     return [
         _start(valid, os.path.join(checkpoint, kind), "append", path=os.path.join(path, kind), trigger=trigger, partition_by="day"),
         start_quarantine(decoded.quarantine, os.path.join(path, "quarantine", kind), os.path.join(checkpoint, f"{kind}-quarantine"), trigger),

@@ -110,3 +110,22 @@ def test_every_message_lands_once(spark, data_dirs, decoder):
     messages = df.select("topic", "partition", "offset").distinct().count()
     assert decoded.valid.count() + decoded.quarantine.count() == messages
     assert decoded.valid.join(decoded.quarantine, ["topic", "partition", "offset"]).count() == 0
+
+
+@pytest.mark.parametrize("decode, good", [
+    (decode_payments, '"payAmount":5,"provinceId":0'), (decode_clicks, '"timestamp":"02-02-2026 12:03:43:853","page":"/index"')])
+def test_json_messages_are_one_object_with_any_other_fields(spark, decode, good):
+    """Texts made up to leave the parser's frame are malformed; repeated and nested unknown fields are not."""
+    right = [f"{{{good}}}", f' {{{good},"x":1,"x":2}} ', f'{{{good},"x":{{"y":1,"y":[2]}}}}']
+    wrong = [f"{{{good}}}{rest}" for rest in (
+        '],"k":[{"a":1}', '}],"end":1}', ",null", ",{}", "}", " x", ',"end":1', '],"end":1,"k":[1')] + ["null", "5", "[]", f"[{{{good}}}]", f"{{{good},}}", ""]
+    valid, bad = split(decode(topic(spark, right + wrong)))
+    assert set(valid) == set(range(100, 100 + len(right)))
+    assert bad == set(range(100 + len(right), 100 + len(right) + len(wrong)))
+
+
+def test_payment_fields_of_another_type_are_malformed(spark):
+    wrong = ['"payAmount":"5"', '"payAmount":"NaN"', '"payAmount":""', '"orderId":1.5', '"orderId":99999999999999999999',
+             '"payPlatform":3000000000', '"createTime":5', '"createTime":{"a":1}', '"provinceId":true']
+    valid, bad = split(decode_payments(topic(spark, [f"{{{field}}}" for field in wrong] + ['{"createTime":null,"orderId":null}'])))
+    assert set(valid) == {100 + len(wrong)} and len(bad) == len(wrong)

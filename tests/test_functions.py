@@ -82,3 +82,18 @@ def test_province_names_and_out_of_range(spark):
     df = spark.createDataFrame([(i,) for i in (0, 3, 6, 7, -1, None)], "p int")
     got = [r[0] for r in df.select(province_name(F.col("p"))).collect()]
     assert got == ["Beijing", "Shenzhen", "Xizang", None, None, None]
+
+
+def test_days_do_not_depend_on_the_session_zone(spark, data_dirs):
+    from streamlytics.plans import behavior, transactions
+
+    found = {}
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            found[zone] = [
+                sorted(map(str, query(spark, data_dirs["sf0.001"]).collect()))
+                for query in (behavior.purchase_funnel, behavior.user_retention, transactions.longest_rising_amounts)]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found["UTC"] == found["Asia/Tokyo"]
