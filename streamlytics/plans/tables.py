@@ -6,7 +6,10 @@ with an event-time watermark. Queries over a streaming view stay streaming.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def declare_table(df: DataFrame, name: str, event_time: str | None = None, watermark: str | None = None) -> DataFrame:
@@ -25,3 +28,21 @@ def sql_over(spark: SparkSession, df: DataFrame, view: str, query: str) -> DataF
     """Expose ``df`` as ``view`` and run ``query`` against it; streams give streams back."""
     df.createOrReplaceTempView(view)
     return spark.sql(query)
+
+
+def start_table(stream: DataFrame, name: str, checkpoint: str, trigger: Mapping[str, object] | None = None,
+                path: str | None = None) -> StreamingQuery:
+    """Append a stream to the catalog table ``name``, which is created if missing, each row once.
+
+    The table's files go to ``path``, or to the warehouse. Any session that shares the catalog can query the table
+    while it grows, or follow it with :func:`stream_table`.
+    """
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return (writer.option("path", path) if path else writer).toTable(name)
+
+
+def stream_table(spark: SparkSession, name: str, event_time: str, watermark: str) -> DataFrame:
+    """The rows of catalog table ``name`` as a stream, those there already first, with a watermark."""
+    return spark.readStream.table(name).withWatermark(event_time, watermark)

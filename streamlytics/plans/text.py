@@ -104,15 +104,19 @@ def word_messages(tokens: DataFrame) -> DataFrame:
     return tokens.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col("word"), "UTF-8").alias("value"))
 
 
+def case_words(feed: DataFrame) -> DataFrame:
+    """Words of the lines with their arrival time: case kept, with an empty word before a leading separator."""
+    present = feed.where(F.col("line").isNotNull())
+    return present.select("arrival_ts", F.explode(java_split(F.col("line"), NON_WORD_RUN)).alias("word"))
+
+
 def inactivity_word_count(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:
     """Per word (case kept), its cumulative count whenever it then stays unseen for a minute.
 
     Tokens of one line share its arrival time, so occurrences are first
     counted per word and time; the scan then runs on those counts.
     """
-    present = lines(spark, data_dir).where(F.col("line").isNotNull())
-    tokens = present.select("arrival_ts", F.explode(java_split(F.col("line"), NON_WORD_RUN)).alias("word"))
-    per_time = tokens.groupBy("word", "arrival_ts").agg(F.count(F.lit(1)).alias("_n"))
+    per_time = case_words(lines(spark, data_dir)).groupBy("word", "arrival_ts").agg(F.count(F.lit(1)).alias("_n"))
     return inactivity_counts(
         per_time, ["word"], "arrival_ts", ["arrival_ts"], count=F.col("_n"), gap_seconds=gap_seconds
     )

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlytics.functions.time import hour_start, shift_seconds, utc_day
 from streamlytics.operators.aggregates import top_k
-from streamlytics.operators.folds import fold, running_fold
+from streamlytics.operators.folds import Combine, fold, running_fold
 from streamlytics.operators.formats import Decoded, decode_transactions, encode_transactions, transaction_columns
 from streamlytics.operators.scans import keyed_scan, time_chunk
 from streamlytics.operators.windows import flag_late
@@ -195,6 +195,12 @@ def _later_usual(earlier: tuple, later: tuple) -> tuple:
     return first, share * then_share, then_level + then_share * (level - then_first)
 
 
+def usual_amount(weight: float = 0.1) -> tuple[dict[str, Column], Combine]:
+    """State and combine function of the fold behind :func:`account_spend_baseline`."""
+    amount = F.col("amount").cast("double")
+    return {"first": amount, "share": F.lit(1.0 - weight), "usual": amount}, _later_usual
+
+
 def account_spend_baseline(spark: SparkSession, data_dir: str, weight: float = 0.1) -> DataFrame:
     """Each transaction beside its account's usual amount just before and just after it.
 
@@ -203,10 +209,8 @@ def account_spend_baseline(spark: SparkSession, data_dir: str, weight: float = 0
     transaction time, partition and offset.
     """
     txns = transactions(spark, data_dir).select("partition", "offset", "account_id", "amount", "transaction_time")
-    amount = F.col("amount").cast("double")
     folded = running_fold(
-        txns, ["account_id"], ["transaction_time", "partition", "offset"], time_chunk("transaction_time"),
-        {"first": amount, "share": F.lit(1.0 - weight), "usual": amount}, _later_usual)
+        txns, ["account_id"], ["transaction_time", "partition", "offset"], time_chunk("transaction_time"), *usual_amount(weight))
     return folded.select("partition", "offset", "account_id", "amount",
                          F.col("before_usual").alias("usual_before"), F.col("after_usual").alias("usual_after"))
 

@@ -22,18 +22,21 @@ from pyspark.sql.streaming import StreamingQuery
 from streamlytics.functions.lookup import index_document_id, province_name
 from streamlytics.functions.time import utc_day
 from streamlytics.operators.formats import (
-    decode_clicks, decode_payments, decode_transactions, encode_click_statistics, encode_transactions, payment_time,
+    decode_behavior, decode_clicks, decode_payments, decode_transactions, encode_click_statistics, encode_transactions, payment_time,
 )
 from streamlytics.operators.windows import tumbling
 from streamlytics.plans.archive import ARCHIVES
+from streamlytics.plans.behavior import BEHAVIOR_COLUMNS
 from streamlytics.plans.clicks import DISORDER_SECONDS, WINDOW_SECONDS
 from streamlytics.plans.payments import province_totals
-from streamlytics.plans.text import count_words, space_tokens, word_messages, words
+from streamlytics.plans.tables import start_table
+from streamlytics.plans.text import case_words, count_words, space_tokens, word_messages, words
 from streamlytics.plans.transactions import hourly_spend
 from streamlytics.sinks.index import bulk_actions, bulk_bodies, deliver_bulk
 from streamlytics.sinks.jdbc import jdbc_upsert
 from streamlytics.sinks.messages import as_messages
 from streamlytics.sources.topics import MESSAGE_ID
+from streamlytics.streaming.keyed import keyed_state_store, overspending, silent_keys
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -206,6 +209,33 @@ def start_archive(topic: DataFrame, kind: str, path: str, checkpoint: str, trigg
     ]
 
 
+def start_behavior_table(topic: DataFrame, table: str, path: str, quarantine_path: str, checkpoint: str,
+                         trigger: Mapping[str, object] | None = None, captured: bool = True) -> list[StreamingQuery]:
+    """Land the shop-behaviour topic in the catalog table ``table`` (files in ``path``), malformed messages in ``quarantine_path``."""
+    decoded = decode_behavior(topic, dedupe=False)
+    valid = distinct_stream_messages(decoded.valid, captured).select(*BEHAVIOR_COLUMNS)
+    return [
+        start_table(valid, table, os.path.join(checkpoint, "table"), trigger, path),
+        start_quarantine(decoded.quarantine, quarantine_path, os.path.join(checkpoint, "quarantine"), trigger),
+    ]
+
+
+def start_overspending_alerts(topic: DataFrame, path: str, checkpoint: str, trigger: Mapping[str, object] | None = None,
+                              captured: bool = True) -> StreamingQuery:
+    """Append an alert to ``path`` whenever an account's spending above its allowance passes the limit."""
+    valid = distinct_stream_messages(decode_transactions(topic, dedupe=False).valid, captured)
+    with keyed_state_store(topic.sparkSession):
+        return start_append(overspending(valid), path, checkpoint, trigger)
+
+
+def start_silent_words(lines: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
+                       trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Append each word's count to ``path`` whenever it then stays unseen for more than a minute of arrival time."""
+    with keyed_state_store(lines.sparkSession):
+        counts = silent_keys(case_words(lines), "word", "arrival_ts", delay=delay)
+        return start_append(counts.withColumnRenamed("key", "word"), path, checkpoint, trigger)
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str,
                  trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Append a stream's rows to Parquet files; the file sink's log makes it exactly once."""
