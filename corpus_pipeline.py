@@ -2,7 +2,8 @@
 
     python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
-Each stage reads what the one before it kept, written as Parquet under the session's checkpoint folder.
+Each stage reads what the one before it kept, written as Parquet under the session's checkpoint folder. Documents
+without text or without doc_id don't reach the mixture.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlytics.llm.decontamination import remove_contamination
 from streamlytics.llm.line_dedup import drop_repeated_lines
@@ -26,13 +28,12 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that many of them share; those left without text go."""
-    kept = drop_repeated_lines(docs)
-    return kept.where("n_dropped = 0 or trim(text) != ''").select(docs.columns)
+    """Documents without lines that many of them share; those without text go."""
+    return drop_repeated_lines(docs).where(F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, once if its row is repeated."""
+    """One document of each near-duplicate group, once if its row is repeated; rows without doc_id go."""
     kept = near_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
@@ -43,9 +44,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents drawn for the training mixture, with epoch and position."""
-    drawn = mix_sources(docs).select("doc_id", "n_tokens", "epoch", "position")
-    return docs.drop("n_tokens", "epoch", "position").join(drawn, "doc_id")
+    """The documents drawn for the training mixture, with n_tokens, epoch and position.
+
+    Columns of these names that documents have already are kept as ``input_<name>``. A repeated row counts once, and
+    rows without doc_id go.
+    """
+    added = ("n_tokens", "epoch", "position")
+    docs = docs.dropDuplicates(["doc_id"])
+    drawn = mix_sources(docs).select("doc_id", *added)
+    return docs.withColumnsRenamed({name: f"input_{name}" for name in added}).join(drawn, "doc_id")
 
 
 STAGES = [

@@ -189,34 +189,6 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> list[Broadcast]:
     return shared
 
 
-def _automata(items: DataFrame, block_bytes: int) -> Iterator:
-    """Broadcast automata over blocks of items; only one block at a time is in the driver."""
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size // block_bytes) + 1
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = part.select(F.col("item_id").cast("string"), as_bytes()).distinct().collect()
-        yield items.sparkSession.sparkContext.broadcast(
-            ItemAutomaton((row.item_id or "", alnum_words(row.text)) for row in rows))
-
-
-def _searcher(automaton):
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, spans, items = [], [], []
-            for text in batch.column("text"):
-                words = alnum_words(text.as_py())
-                hits, found = automaton.value.matches(words)
-                counts.append(len(words))
-                spans.append([{"start": start, "end": end} for start, end in hits])
-                items.append(sorted(found))
-            span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(spans, pa.list_(span)),
-                 pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
-    return search
-
-
 def _covered(spans: Column) -> Column:
     """Words inside [start, end) spans that may overlap."""
     start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
@@ -232,19 +204,23 @@ def find_contamination(docs: DataFrame, items: DataFrame, block_bytes: int = BLO
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored. Words are runs of digits,
     letters (A-Z lower-cased) and non-ASCII characters. A match is ten consecutive words of an item, or a whole
     item of fewer words; items without words match nothing, repeated items count once, a null item_id is the
-    empty string. Returns one row per document: doc_id, n_words, spans (word positions [start, end) of matches),
+    empty string. Returns one row per row of ``docs``: doc_id, n_words, spans (word positions [start, end) of matches),
     n_hit (words inside them), items (sorted ids of the items found). Null and empty texts have no words.
     """
-    found = [docs.select("doc_id", as_bytes()).mapInArrow(
-        _searcher(automaton), "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
-        for automaton in _automata(items, block_bytes)]
-    hits = found[0]
-    if len(found) > 1:
-        for other in found[1:]:
-            hits = hits.unionByName(other)
-        hits = hits.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    blocks = _item_blocks(items, block_bytes)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = ItemSearch(blocks)
+        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+        for batch in batches:
+            counts, spans, found = zip(*known.matches([text.as_py() for text in batch.column("text")]), strict=True)
+            spans = [[{"start": start, "end": end} for start, end in each] for each in spans]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(spans, pa.list_(span)),
+                 pa.array(map(sorted, found), pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
+
+    hits = docs.select("doc_id", as_bytes()).mapInArrow(
+        search, "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
     return hits.select("doc_id", "n_words", "spans", _covered(F.col("spans")).alias("n_hit"), "items")
 
 

@@ -63,20 +63,20 @@ def _is_dropped(dropped: Column, line: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that ``keep_bitmaps`` marks.
 
-    Adds n_lines and n_dropped. Remaining lines are joined by \\n; text with nothing to drop, null included,
-    stays as it is. Other columns stay; n_chars, if there, follows the text.
+    Adds n_lines and n_dropped, unless ``docs`` has columns of these names. Remaining lines are joined by \\n; text
+    with nothing to drop, null included, stays as it is, and so do rows without doc_id. Other columns stay; n_chars,
+    if there, follows the text.
     """
     columns = docs.columns
     marked = docs.join(keep_bitmaps(docs).withColumnRenamed("dropped", "__dropped"), "doc_id", "left")
     lines, dropped = _lines(F.col("text")), F.col("__dropped")
     kept = F.filter(lines, lambda line, at: ~_is_dropped(dropped, at))
-    cut = marked.withColumn("n_lines", F.size(lines).cast("long")).withColumn(
-        "__kept", F.when(dropped.isNotNull(), kept))
-    cut = cut.withColumn("n_dropped", F.when(dropped.isNull(), 0).otherwise(F.col("n_lines") - F.size("__kept")).cast("long"))
+    cut = marked.withColumn("__n_lines", F.size(lines).cast("long")).withColumn("__kept", F.when(dropped.isNotNull(), kept))
+    cut = cut.withColumn("__n_dropped", F.when(dropped.isNull(), 0).otherwise(F.col("__n_lines") - F.size("__kept")).cast("long"))
     cut = cut.withColumn("text", F.when(dropped.isNull(), F.col("text")).otherwise(F.array_join("__kept", "\n")))
     if "n_chars" in columns:
         cut = cut.withColumn("n_chars", F.when(dropped.isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
-    return cut.select(*columns, *(c for c in ("n_lines", "n_dropped") if c not in columns))
+    return cut.select(*columns, *(F.col(f"__{name}").alias(name) for name in ("n_lines", "n_dropped") if name not in columns))
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,8 +65,8 @@ def importance_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Log importance weight of each document: how much likelier its n-grams are, on average, in good text than in all.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (1: good); other columns are ignored. The model of
-    raw text counts all documents, that of good text a sample of labelled ones (TRAINING_DOCS). Null and empty
-    texts weigh 0. Returns doc_id and log_weight.
+    raw text counts all documents, that of good text a sample of labelled ones (TRAINING_DOCS). Texts that are null
+    or hold nothing but white space have no weight (null). Returns doc_id and log_weight.
     """
     texts = docs.select("doc_id", as_bytes())
     sample = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCS)
@@ -82,7 +82,7 @@ def importance_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
         codes = word_codes()
         for batch in batches:
             found = [ratios.value[ngram_cells(text.as_py(), codes)] for text in batch.column("text")]
-            weights = [float(each.sum()) / (len(each) + NEUTRAL) for each in found]
+            weights = [float(each.sum()) / (len(each) + NEUTRAL) if len(each) else None for each in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
 
     return texts.mapInArrow(weigh, "doc_id long, log_weight double")
@@ -93,17 +93,18 @@ def resample(docs: DataFrame, labels: DataFrame, cut: float = CUT, sharpness: fl
 
     Each document's key is its log weight plus Gumbel noise over ``sharpness``; the noise comes from a hash of
     doc_id, so runs agree. The k largest keys are selected, where k counts the documents with a log weight of at
-    least ``cut``. Equal keys at the limit are all selected. Returns doc_id, log_weight and selected.
+    least ``cut``. Equal keys at the limit are all selected, texts without a weight never. Returns doc_id, log_weight
+    and selected.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit("gumbel")), F.lit(2**52)) + 0.5) / 2**52
     keyed = cut_lineage(importance_weights(docs, labels).withColumn(
         "key", F.col("log_weight") - F.log(-F.log(uniform)) / sharpness))
     k = keyed.where(F.col("log_weight") >= cut).count()
-    return keyed.select("doc_id", "log_weight", (F.col("key") >= kth_largest(keyed, "key", k)).alias("selected"))
+    return keyed.select("doc_id", "log_weight", F.coalesce(F.col("key") >= kth_largest(keyed, "key", k), F.lit(False)).alias("selected"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``resample`` selects, with all their columns."""
+    """The documents that ``resample`` selects, with all their columns; rows without doc_id go."""
     selected = resample(docs, labels).where("selected").select("doc_id")
     return docs.join(selected, "doc_id", "left_semi")
 

@@ -204,3 +204,13 @@ def test_toxicity_of_odd_rows(spark, labelled):
     model = toxicity.fit(spark.createDataFrame(labelled, "text string, toxic int"))
     got = toxicity.toxic_passages(frame(spark, [None, "", "!", "good text", "word " * 100_000]), *model).collect()
     assert len(got) == 5 and all(0 <= r.score <= 1 for r in got) and got[0].passages == []
+
+
+def test_every_row_is_searched_by_itself_however_many_blocks_of_items(spark):
+    """Repeated rows and rows without an id each get their own result."""
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x y")], "doc_id long, text string")
+    items = spark.createDataFrame([(str(i), text) for i, text in enumerate(["b c", "x y", "q", "r s t"])], "item_id string, text string")
+    found = [
+        sorted(((row.doc_id or 0), row.n_hit, row["items"]) for row in decontamination.find_contamination(docs, items, size).collect())
+        for size in (decontamination.BLOCK_BYTES, 3)]
+    assert found[0] == found[1] == [(0, 2, ["0"]), (0, 2, ["1"]), (1, 2, ["0"]), (1, 2, ["0"])]
