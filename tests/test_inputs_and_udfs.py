@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamlytics.functions.udfs import province_name_udf, register_scalar, register_table_function
 from streamlytics.plans.tables import sql_over
-from streamlytics.sources.inputs import custom_source, generated_source, sequence_source, text_source, values_source
+from streamlytics.sources.inputs import custom_source, feeds_source, generated_source, sequence_source, text_source, values_source
 
 
 def test_values_and_sequence(spark):
@@ -59,3 +59,14 @@ def test_sql_over_a_stream_stays_a_stream(spark, data_dirs):
         "pathGlobFilter", "user_records.parquet").parquet(data_dirs["odd"])
     out = sql_over(spark, stream, "user_stream_view", "SELECT task, id, upper(name) AS upper_name FROM user_stream_view")
     assert out.isStreaming
+
+
+def test_feeds_are_followed_in_parallel_from_their_own_positions(spark, scratch_dir):
+    """Two feeds grow at different speed and a third appears later; the query stops after each step."""
+    out, got = f"{scratch_dir}/out", []
+    for upto in ({"a": 3, "b": 0}, {"a": 3, "b": 5}, {"a": 10, "b": 6, "c": 2}):
+        stream = feeds_source(
+            spark, "letter_feeds", "feed string, n int", lambda upto=upto: upto, lambda feed, start, end: ((feed, n) for n in range(start, end)))
+        stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start(out).awaitTermination()
+        got = sorted(map(tuple, spark.read.parquet(out).collect()))
+        assert got == [(feed, n) for feed, end in upto.items() for n in range(end)]
