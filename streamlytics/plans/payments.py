@@ -7,7 +7,7 @@ names; any other id, or none, gives a null province that forms its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlytics.functions.lookup import index_document_id, province_name
@@ -50,6 +50,20 @@ def province_documents(totals: DataFrame) -> DataFrame:
     return totals.select(index_document_id(F.col("province")).alias("_id"), "province", "pay_amount")
 
 
+def largest_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest orders of each province (null is one too): ``province, rank, orderId, payAmount, createTime``.
+
+    An order sent more than once counts by its largest message. Tasks keep ``k`` orders of a province each before
+    they are brought together, so a province may hold most orders.
+    """
+    sent = payments(spark, data_dir).where("orderId is not null and payAmount is not null")
+    counted = F.max_by(F.struct("province", "payAmount", "createTime"), F.struct("payAmount", -F.col("partition"), -F.col("offset")))
+    orders = sent.groupBy("orderId").agg(counted.alias("order")).select("orderId", "order.*")
+    largest_first = Window.partitionBy("province").orderBy(F.desc("payAmount"), "orderId")
+    ranked = orders.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= k)
+    return ranked.select("province", "rank", "orderId", "payAmount", "createTime")
+
+
 def _shown_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments_by_province(spark, data_dir).where(
         F.col("province").isNotNull() & F.col("pay_amount").isNotNull()
@@ -217,3 +231,13 @@ SELECT orderId, CAST(count(*) AS BIGINT) AS messages,
        count(DISTINCT (createTime, payAmount, payPlatform, provinceId)) = 1 AS same_payload
 FROM ({VALID_PAYMENTS_SQL}) WHERE orderId IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """
+
+LARGEST_ORDERS_SQL = f"""
+WITH orders AS (
+  SELECT * FROM ({VALID_PAYMENTS_SQL}) WHERE orderId IS NOT NULL AND payAmount IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY payAmount DESC, partition, "offset") = 1
+)
+SELECT province, CAST(row_number() OVER (PARTITION BY province ORDER BY payAmount DESC, orderId) AS INTEGER) AS rank,
+       orderId, payAmount, createTime
+FROM orders QUALIFY rank <= 10
+"""
