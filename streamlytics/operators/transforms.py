@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from streamlytics.session import run_folder
 
 StepFn = Callable[[DataFrame], DataFrame]
 
@@ -51,30 +54,34 @@ def iterate(
     step: StepFn,
     feed_back: Callable[[DataFrame], Column],
     max_rounds: int | None = None,
-    checkpoint_every: int = 10,
+    new_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """General feedback loop for steps with no closed form.
 
     Round ``i`` applies ``step`` to the rows fed back by round ``i - 1`` (the
     seed first) and emits all its rows with ``round = i``; rows for which
     ``feed_back`` holds go round again. The loop ends when nothing is fed back
-    or after ``max_rounds``. Every round runs distributed; the live set is
-    checkpointed to the session's checkpoint folder every ``checkpoint_every``
-    rounds so lineage stays short, and only an emptiness check reaches the driver.
+    or after ``max_rounds``. With ``new_by``, rows whose values in these columns
+    an earlier round emitted are dropped, so a search of a graph with cycles ends.
+
+    Each round is written once under the session's checkpoint folder and read
+    from there, by the next round and by the result. Only an emptiness check
+    reaches the driver. Inside ``foreachBatch`` the loop runs per micro-batch.
     """
+    spark, folder, rounds = seed.sparkSession, run_folder(seed.sparkSession, "iterate"), 0
     live = seed
-    emitted: list[DataFrame] = []
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         rounds += 1
-        out = step(live).withColumn("round", F.lit(rounds))
-        if rounds % checkpoint_every == 0:
-            out = out.checkpoint(eager=True)
-        emitted.append(out)
-        live = out.where(feed_back(out)).drop("round")
-        if live.isEmpty():
-            break
-    result = emitted[0]
-    for frame in emitted[1:]:
-        result = result.unionByName(frame)
-    return result
+        out = step(live)
+        if new_by:
+            out = out.dropDuplicates(list(new_by))
+            if rounds > 1:
+                seen = emitted.select(*(F.col(name).alias(f"_seen_{name}") for name in new_by))
+                same = [F.col(name).eqNullSafe(F.col(f"_seen_{name}")) for name in new_by]
+                out = out.join(seen, same, "left_anti")
+        out.write.parquet(f"{folder}/round={rounds}")
+        emitted = spark.read.schema(T.StructType([*out.schema.fields, T.StructField("round", T.IntegerType())])).parquet(folder)
+        live = spark.read.schema(out.schema).parquet(f"{folder}/round={rounds}")
+        live = live.where(feed_back(live))
+        if rounds == max_rounds or live.isEmpty():
+            return emitted

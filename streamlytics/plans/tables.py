@@ -43,6 +43,7 @@ def start_table(stream: DataFrame, name: str, checkpoint: str, trigger: Mapping[
     return (writer.option("path", path) if path else writer).toTable(name)
 
 
-def stream_table(spark: SparkSession, name: str, event_time: str, watermark: str) -> DataFrame:
-    """The rows of catalog table ``name`` as a stream, those there already first, with a watermark."""
-    return spark.readStream.table(name).withWatermark(event_time, watermark)
+def stream_table(spark: SparkSession, name: str, event_time: str | None = None, watermark: str | None = None) -> DataFrame:
+    """The rows of catalog table ``name`` as a stream, those there already first, with a watermark if given."""
+    stream = spark.readStream.table(name)
+    return stream.withWatermark(event_time, watermark) if event_time and watermark else stream

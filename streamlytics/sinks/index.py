@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import time
 import urllib.request
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -80,11 +81,16 @@ def send_bulk(bodies: DataFrame, endpoint: str, retries: int = 3, backoff_second
 
 
 def store_bulk(bodies: DataFrame, folder: str, batch_id: int = 0) -> None:
-    """Keep bodies in ``folder/batch_id=<n>`` instead of sending them.
+    """Keep bodies in ``folder`` instead of sending them, all of a batch or none.
 
-    A replayed batch overwrites its own folder, so storing is idempotent.
+    Each write goes to a place of its own and counts once it is listed in ``folder/commits``, by one small file. A
+    failed write is never listed; a replayed batch takes the place of the earlier one.
     """
-    bodies.write.mode("overwrite").parquet(f"{folder}/batch_id={int(batch_id)}")
+    written = f"write-{uuid.uuid4().hex}"
+    bodies.write.parquet(f"{folder}/bodies/written={written}")
+    commit = bodies.sparkSession.range(1, numPartitions=1).select(
+        F.lit(int(batch_id)).alias("batch_id"), F.lit(written).alias("written"), F.current_timestamp().alias("at"))
+    commit.write.mode("append").parquet(f"{folder}/commits")
 
 
 def deliver_bulk(bodies: DataFrame, target: str, batch_id: int = 0) -> None:
@@ -100,15 +106,12 @@ def stored_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame
 
     Actions without an id are all kept. ``schema`` is the DDL of the documents.
     """
-    bodies = spark.read.parquet(folder).withColumn("_body", F.monotonically_increasing_id())
-    lines = bodies.select("batch_id", "_body", F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "line"))
-    lines = lines.where(F.col("line") != "")
-    meta = lines.where(F.col("_pos") % 2 == 0).select(
-        "batch_id", "_body", (F.col("_pos") + 1).alias("_pos"),
-        F.get_json_object("line", "$.index._id").alias("_id"),
-    )
-    docs = lines.where(F.col("_pos") % 2 == 1).select("batch_id", "_body", "_pos", F.from_json("line", schema).alias("doc"))
-    joined = meta.join(docs, ["batch_id", "_body", "_pos"])
+    commits = spark.read.parquet(f"{folder}/commits").groupBy("batch_id").agg(F.max_by("written", "at").alias("written"))
+    bodies = spark.read.parquet(f"{folder}/bodies").withColumn("_body", F.monotonically_increasing_id()).join(commits, "written")
+    lines = F.split(F.rtrim(F.col("body"), F.lit("\n")), "\n")
+    pairs = F.arrays_zip(F.filter(lines, lambda _, i: i % 2 == 0).alias("meta"), F.filter(lines, lambda _, i: i % 2 == 1).alias("doc"))
+    joined = bodies.select("batch_id", "_body", F.posexplode(pairs).alias("_pos", "_pair")).select(
+        "batch_id", "_body", "_pos", F.get_json_object("_pair.meta", "$.index._id").alias("_id"), F.from_json("_pair.doc", schema).alias("doc"))
     order = F.struct("batch_id", "_body", "_pos")
     with_id = joined.where(F.col("_id").isNotNull()).groupBy("_id").agg(F.max_by("doc", order).alias("doc"))
     without_id = joined.where(F.col("_id").isNull()).select("_id", "doc")

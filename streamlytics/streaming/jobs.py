@@ -236,6 +236,20 @@ def start_silent_words(lines: DataFrame, path: str, checkpoint: str, delay: str
         return start_append(counts.withColumnRenamed("key", "word"), path, checkpoint, trigger)
 
 
+def start_batches(df: DataFrame, sink: BatchSink, checkpoint: str, mode: str = "append",
+                  trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``sink``, which must bear being given one again after a failure."""
+    return _start(df, checkpoint, mode, sink=sink, trigger=trigger)
+
+
+def rows_dropped(query: StreamingQuery) -> int:
+    """How many rows came too late for their window, by the query's own progress records.
+
+    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` records of a running query.
+    """
+    return sum(int(step.numRowsDroppedByWatermark) for progress in query.recentProgress for step in progress.stateOperators)
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str,
                  trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Append a stream's rows to Parquet files; the file sink's log makes it exactly once."""

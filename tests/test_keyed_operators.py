@@ -114,7 +114,6 @@ def test_iterate_equals_unrolled_countdown(spark):
         seeds.select("seq", "seed", F.col("seed").alias("value"), F.lit(0).alias("step")),
         lambda df: df.select("seq", "seed", (F.col("value") - 1).alias("value"), (F.col("step") + 1).alias("step")),
         lambda df: F.col("value") > 0,
-        checkpoint_every=4,
     )
     got = sorted((r.seq, r.step, r.value) for r in looped.collect())
     want = sorted((r.seq, r.step, r.value) for r in countdown(seeds, "seed").collect())

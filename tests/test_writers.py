@@ -33,7 +33,7 @@ def test_routes_write_one_folder_per_branch(spark, data_dirs, scratch_dir):
 def test_users_are_indexed_ten_to_a_request(spark, data_dirs, scratch_dir):
     kept = user_indexing(spark, data_dirs["odd"])
     index_users(kept, scratch_dir + "/index")
-    assert spark.read.parquet(scratch_dir + "/index").agg({"actions": "max"}).first()[0] == 10
+    assert spark.read.parquet(scratch_dir + "/index/bodies").agg({"actions": "max"}).first()[0] == 10
     docs = stored_documents(spark, scratch_dir + "/index", "id string, name string")
     assert docs.select("id", "name").exceptAll(kept.select("id", "name")).isEmpty()
     assert docs.count() == kept.count()
