@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import assert_same, duck
+from streamlytics.plans.books import BATCHES, BOOK_HISTORY_SQL, extend_book_history, stored_book_history
 from streamlytics.plans.text import word_count, write_word_count
 from streamlytics.plans.transactions import route_transactions, write_routes
 from streamlytics.plans.users import index_users, user_indexing
 from streamlytics.sinks.index import stored_documents
+from streamlytics.sources.topics import read_table
 
 
 def test_word_count_written_as_text_lines(spark, data_dirs, scratch_dir):
@@ -37,3 +43,12 @@ def test_users_are_indexed_ten_to_a_request(spark, data_dirs, scratch_dir):
     docs = stored_documents(spark, scratch_dir + "/index", "id string, name string")
     assert docs.select("id", "name").exceptAll(kept.select("id", "name")).isEmpty()
     assert docs.count() == kept.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_book_history_grows_by_batches(spark, data_dirs, scratch_dir, scale):
+    batches, path = read_table(spark, data_dirs[scale], BATCHES), f"{scratch_dir}/history"
+    first, second = batches.approxQuantile("batch_id", [0.3, 0.6], 0)
+    for upto in (first, second, 2.0**62, 2.0**62):
+        extend_book_history(batches.where(F.col("batch_id") <= upto), path)
+    assert_same(stored_book_history(spark, path), duck(data_dirs[scale]), BOOK_HISTORY_SQL)
