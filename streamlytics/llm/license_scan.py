@@ -39,6 +39,36 @@ NOTICES = [
         ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike", "3.0 Unported"),
         ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives", "4.0 International"),
         ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs", "3.0 Unported"))),
+    *((label, f"Creative Commons {name} License") for label, name in (
+        ("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nc", "Attribution-NonCommercial"),
+        ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nd", "Attribution-NoDerivs"),
+        ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+        ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"), ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs"))),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("cc0", "CC0 1.0 Universal"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            "GNU General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+             "GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+             "GNU Affero General Public License as published by the Free Software Foundation"),
+    ("gfdl", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, "
+                   "without fee, and without a written agreement is hereby granted"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("cddl", "The contents of this file are subject to the terms of the Common Development and Distribution License"),
+    ("artistic", "This is free software; you can redistribute it under the terms of the Artistic License 2.0"),
+    ("ofl", "This Font Software is licensed under the SIL Open Font License, Version 1.1"),
+    ("eupl", "Licensed under the European Union Public Licence"),
+    ("ms-pl", "This license governs use of the accompanying software. If you use the software, you accept this license"),
+    ("odbl", "Made available under the Open Database License"),
+    ("odc-by", "Made available under the Open Data Commons Attribution License"),
+    ("busl", "Use of this software is governed by the Business Source License"),
     ("all-rights-reserved", "All rights reserved"),
 ]
 
@@ -171,7 +201,8 @@ def scan_licenses(
 
     ``docs`` has doc_id and text; other columns are ignored. Words are runs of digits, letters (A-Z lower-cased)
     and non-ASCII characters. A phrase is found where its words stand consecutively. A notice is found where a
-    stretch of twice its length holds at least ``threshold`` of its distinct words, in any order; a notice inside a larger one doesn't count. Template words
+    stretch of twice its length holds at least ``threshold`` of its distinct words, in any order.
+    A notice inside a larger one doesn't count, and one that holds a smaller one needs all the words that it adds. Template words
     are ordered by how many documents hold them; only stretches near one of a template's rarest words are compared,
     which loses no match. Returns doc_id, n_words, n_base (phrase places), first_word and last_word (their smallest
     and largest start, or null), base_labels (of phrases), labels (of phrases and notices), both sorted and joined

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,17 @@ from pyspark.sql import functions as F
 TASK_BYTES = 128 << 20
 
 
-def _open_shared(path: str) -> BinaryIO:
-    return open(path.removeprefix("file:"), "rb")
+def storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds ``path``, as Spark writes paths, and the path within it."""
+    scheme, colon, rest = path.partition(":/")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem(), "/" + (rest if colon else path).lstrip("/")
+    return fs.FileSystem.from_uri(quote(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:/{rest}", safe=":/@"))
+
+
+def _open_range(path: str) -> BinaryIO:
+    store, name = storage(path)
+    return store.open_input_file(name)
 
 
 def _range_reader(open_file: Callable[[str], BinaryIO], block_bytes: int):
@@ -36,22 +47,16 @@ def read_token_blocks(
 ) -> DataFrame:
     """Blocks (file, block, tokens) of flat token files; ``block_bytes`` must be a multiple of an id's width.
 
-    Tasks read only their byte ranges, so a file of any size is shared among them. They open files in shared
-    folders themselves. For other stores, ``open_file`` opens a path, as Spark writes it, for reading with seek;
-    without it Spark loads each of their files as one value, and refuses those over 2 GB.
+    Tasks read only their byte ranges, so a file of any size is shared among them. ``open_file`` opens a path, as
+    Spark writes it, for reading with seek; by default local and shared folders, S3, GCS, Azure and HDFS can be read.
     """
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
     last = F.greatest(F.ceil(F.col("length") / block_bytes) - 1, F.lit(0))
     block = F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block")
-    size, n_blocks, other = files.agg(
-        F.sum("length"), F.sum(last + 1), F.coalesce(F.bool_or(~F.col("path").startswith("file:")), F.lit(False))).first()
-    if other and open_file is None:
-        start = (F.col("block") * block_bytes + 1).cast("int")
-        return files.select(F.col("path").alias("file"), "content", block).select(
-            "file", "block", F.substring("content", start, F.lit(block_bytes)).alias("tokens"))
+    size, n_blocks = files.agg(F.sum("length"), F.sum(last + 1)).first()
     tasks = max(1, min(n_blocks or 0, max(spark.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES)))
     return files.select(F.col("path").alias("file"), block).repartition(tasks).mapInArrow(
-        _range_reader(open_file or _open_shared, block_bytes), "file string, block long, tokens binary")
+        _range_reader(open_file or _open_range, block_bytes), "file string, block long, tokens binary")
 
 
 def _scanner(separator: int, dtype: str):

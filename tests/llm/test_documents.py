@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -163,6 +164,51 @@ def test_license_notices_match_by_containment(spark):
     assert got == {0: ("cc-by-nc", 0), 1: ("all-rights-reserved", 0), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("bsd", 0), 6: ("mit", 1000), 7: ("", 0)}
 
 
+def test_published_license_notices(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": "cc-by-sa",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "To the extent possible under law, the person has waived all copyright and related or neighboring rights to this work": "cc0",
+        "// Distributed under the Boost Software License, Version 1.0. (See file)": "boost",
+        "It is free software that anyone may use, and the authors of this work are kind": "",
+    }
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, list(texts))).collect()}
+    assert [got[i] for i in sorted(got)] == list(texts.values())
+
+
+def test_license_notices_equal_an_exhaustive_search(spark):
+    draw = random.Random(3)
+    notices = [(label, words(notice)) for label, notice in license_scan.NOTICES]
+    texts = []
+    for _ in range(150):  # notices with lost, strange and swapped words
+        text = []
+        for _, notice in draw.choices(notices, k=3):
+            text += [word if draw.random() < 0.96 else "x" for word in notice if draw.random() < 0.97] + ["x"] * draw.randrange(20)
+        i, j = draw.randrange(len(text)), draw.randrange(len(text))
+        text[i], text[j] = text[j], text[i]
+        texts.append(" ".join(text))
+
+    sets = [set(notice) for _, notice in notices]
+    larger = [[j for j, other in enumerate(sets) if notice < other] for notice in sets]
+    added = [set().union(*(notice - other for other in sets if other < notice)) for notice in sets]
+
+    def labels(text):
+        doc, found = text.split(), {}
+        for n, (_, notice) in enumerate(notices):
+            for end in range(len(doc)):
+                begin = max(0, end - 2 * len(notice) + 1)
+                held = {word: at for at, word in enumerate(doc[begin : end + 1], begin) if word in sets[n]}
+                if doc[end] in sets[n] and 10 * len(held) >= 9 * len(sets[n]) and added[n] <= held.keys():
+                    found.setdefault(n, []).append((min(held.values()), end))
+        return {notices[n][0] for n, places in found.items() for start, end in places
+                if not any(s <= start and end <= e for other in larger[n] for s, e in found.get(other, ()))}
+
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, texts), phrases={}).collect()}
+    assert [got[i] for i in sorted(got)] == [",".join(sorted(labels(text))) for text in texts]
+    assert len({label for text in texts for label in labels(text)}) >= 20
+
+
 def test_nested_license_notices_count_where_they_stand_alone(spark):
     short, share, full = "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "This is licensed under a Creative Commons {} 4.0 International License."
     texts = [f"{short} {'text ' * 50} {share}", f"{share} {share}", f"{short} {share}", full.format("Attribution"),
