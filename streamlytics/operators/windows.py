@@ -102,8 +102,13 @@ def flag_late(
         ).alias("_m")
     ).select("_m._k", "_m._first")
     per_start = marks.groupBy("_k").agg(F.min("_first").alias("_first"))
-    suffix = Window.orderBy(F.col("_k").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    first_close = per_start.select("_k", F.min("_first").over(suffix).alias("_closed_by"))
+    # The suffix minimum is taken within each day, in parallel, and then over days.
+    per_start = per_start.withColumn("_day", F.floor(F.col("_k") / (86_400 * MICROS_PER_SECOND)))
+    of_day = Window.partitionBy("_day").orderBy(F.col("_k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later_days = Window.orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = per_start.groupBy("_day").agg(F.min("_first").alias("_of_day")).select("_day", F.min("_of_day").over(later_days).alias("_later"))
+    first_close = per_start.withColumn("_in_day", F.min("_first").over(of_day)).join(days, "_day").select(
+        "_k", F.least("_in_day", "_later").alias("_closed_by"))
     flagged = base.join(first_close, base["_start"] == first_close["_k"], "left").withColumn(
         flag_name, F.coalesce(F.col("_arrive") > F.col("_closed_by"), F.lit(False))
     )
