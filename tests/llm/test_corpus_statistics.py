@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -186,3 +187,19 @@ def test_collocations_equal_a_plain_count(spark, data_dirs, odd_docs, small_bloc
 
 def test_collocations_of_an_empty_table_are_none(spark, odd_docs):
     assert phrases.collocations(odd_docs.limit(0)).count() == 0
+
+
+def test_mixer_is_fitted_to_all_training_words(spark):
+    """Words of two made-up kinds: the weights from several tasks are those from all words at once, and tell them better."""
+    words = [f"ab{i:04d}" for i in range(600)] + ["x" * (1 + i % 90) + chr(97 + i % 26) for i in range(600)]
+    table = pa.table({"lang": ["en"] * len(words), "word": pa.array([word.encode() for word in words], pa.binary())})
+    counts = next(text_likelihood.spelt(table["word"].combine_chunks(), table["lang"].combine_chunks()))
+    bits = np.zeros((len(text_likelihood.CONTEXTS), 2 * text_likelihood.CELLS))
+    for count, cells in zip(bits, counts.cells, strict=True):
+        count += np.bincount(2 * cells + counts.bits, minlength=len(count))
+    plain, fitted, at_once = (text_likelihood.Mixer(bits.copy()) for _ in range(3))
+    text_likelihood.fit(fitted, spark.createDataFrame(table).repartition(5))
+    for _ in range(text_likelihood.PASSES):
+        at_once.follow(at_once.slopes(counts))
+    assert np.allclose(fitted.log_words(counts), at_once.log_words(counts), rtol=0.01)
+    assert fitted.log_words(counts).sum() > plain.log_words(counts).sum()
