@@ -64,14 +64,22 @@ def topic_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def message_blocks(checked: DataFrame) -> DataFrame:
+    """One row for up to 64 consecutive offsets of a partition, with a bit for each message and for each valid one.
+
+    Copies of a message fall on the same bit.
+    """
+    bit = F.expr("shiftleft(1L, cast(pmod(offset, 64) as int))")
+    return checked.groupBy("topic", "partition", F.shiftright("offset", 6).alias("block")).agg(
+        F.bit_or(bit).alias("found"), F.coalesce(F.bit_or(F.when(F.col("is_valid"), bit)), F.lit(0)).alias("valid"))
+
+
 def malformed_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: distinct messages, and how many pass or fail that topic's decoder."""
-    checked = _union([DECODERS[t](read_table(spark, data_dir, t)).checked for t in TOPIC_TABLES])
-    return checked.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("is_valid")).alias("valid"),
-        F.count_if(~F.col("is_valid")).alias("malformed"),
-    )
+    checked = _union([DECODERS[t](read_table(spark, data_dir, t), dedupe=False).checked for t in TOPIC_TABLES])
+    found, valid = F.bit_count("found"), F.bit_count("valid")
+    return message_blocks(checked).groupBy("topic").agg(
+        F.sum(found).alias("messages"), F.sum(valid).alias("valid"), F.sum(found - valid).alias("malformed"))
 
 
 def lag_bucket(lag_micros: F.Column) -> F.Column:

@@ -13,6 +13,7 @@ from streamlytics.operators.formats import (
     decode_transactions,
     encode_transactions,
 )
+from streamlytics.plans.audit import message_blocks
 from streamlytics.sources.topics import TOPIC_SCHEMA
 
 T0 = datetime(2026, 2, 2, 0, 0, 0)
@@ -129,3 +130,10 @@ def test_payment_fields_of_another_type_are_malformed(spark):
              '"payPlatform":3000000000', '"createTime":5', '"createTime":{"a":1}', '"provinceId":true']
     valid, bad = split(decode_payments(topic(spark, [f"{{{field}}}" for field in wrong] + ['{"createTime":null,"orderId":null}'])))
     assert set(valid) == {100 + len(wrong)} and len(bad) == len(wrong)
+
+
+def test_messages_are_counted_in_blocks_of_64(spark):
+    ids = spark.range(100, 740).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "id % 10 > 0 AS is_valid")
+    blocks = message_blocks(ids.unionAll(ids)).selectExpr("bit_count(found) AS n", "bit_count(valid) AS ok").collect()
+    assert len(blocks) == 11
+    assert (sum(b.n for b in blocks), sum(b.ok for b in blocks)) == (640, 576)
