@@ -6,7 +6,9 @@ import os
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from streamlytics.operators.folds import running_fold
 from streamlytics.operators.scans import seq_chunk
 from streamlytics.plans.tables import start_table, stream_table
 from streamlytics.streaming.folds import start_running_fold
-from streamlytics.streaming.keyed import keyed_state_store, overspending, silent_keys
+from streamlytics.streaming.keyed import Overspending, keyed_state_store, overspending, silent_keys
 
 T0 = datetime(2026, 2, 2)
 
@@ -68,6 +70,24 @@ def test_overspending_carries_the_excess_over_stops(spark, scratch_dir):
     assert sorted((offset, int(value)) for offset, value in got) == want
 
 
+def test_accounts_of_a_group_share_one_state_but_not_their_excess():
+    stored, reads = [], []
+
+    def read():
+        reads.append(1)
+        return stored[-1] if stored else None
+
+    processor = Overspending(500, 5000)
+    processor.init(SimpleNamespace(getValueState=lambda *_: SimpleNamespace(get=read, update=stored.append)))
+    found = []
+    for start in (0, 400):  # made-up transactions: 200 accounts pay 3,000 twice in each micro-batch
+        rows = pd.DataFrame({"account_id": [i % 200 for i in range(400)], "offset": range(start, start + 400), "amount": 3000})
+        rows = rows.assign(partition=0, timestamp=T0, transaction_time=T0)
+        found += [alert for frame in processor.handleInputRows((0,), iter([rows[:150], rows[150:]]), None) for alert in frame["offset"]]
+    assert len(reads) == 2
+    assert found == [*range(400, 600)]  # the third payment of each account: 3 * 2,500
+
+
 @pytest.mark.parametrize("replayed", [None, 1])
 def test_a_streamed_fold_equals_its_batch_form(spark, scratch_dir, replayed):
     """The fold joins texts, which depends on order; one key holds most rows, cut into chunks of 8."""
