@@ -202,4 +202,8 @@ def test_mixer_is_fitted_to_all_training_words(spark):
     for _ in range(text_likelihood.PASSES):
         at_once.follow(at_once.slopes(counts))
     assert np.allclose(fitted.log_words(counts), at_once.log_words(counts), rtol=0.01)
-    assert fitted.log_words(counts).sum() > plain.log_words(counts).sum()
+
+    def missed(mixer):  # of each bit, without what the bit itself adds to the counts
+        odds = mixer._odds(*mixer._guesses(counts, own=1))
+        return np.log1p(np.exp(np.where(counts.bits, -odds, odds))).sum()
+    assert missed(fitted) < missed(plain)
