@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlytics.functions.time import MICROS_PER_SECOND, shift_seconds
@@ -74,22 +74,70 @@ def linked_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.join(groups, "leader").select(F.col("node").alias("user_id"), "group_id", "group_users")
 
 
-def item_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def _likeness(weight: Column, buyers: str) -> Column:
+    """``weight`` over the root of ``buyers``, in decimals, so that the order of rows doesn't change a sum."""
+    return (weight.cast("double") / F.sqrt(F.col(buyers).cast("double"))).cast("decimal(28,15)")
+
+
+def item_suggestions(spark: SparkSession, data_dir: str, k: int = 10, long_basket: int = 200) -> DataFrame:
     """Up to ``k`` items for each buyer that they haven't bought, by what buyers of the same items chose.
 
-    Two items are alike by the buyers they share over the root of the product of their buyers. Likeness is added up
-    in decimals, so the order of rows doesn't change a score.
+    Two items are alike by the buyers they share over the root of the product of their buyers. The item pairs of a
+    basket grow with the square of its size, so those of baskets with more than ``long_basket`` items are never listed.
+    What such a basket adds to a suggestion depends only on the items shared with it and on how many buyers the
+    suggested item has. See :func:`_from_long_baskets`.
     """
     bought = _purchases(spark, data_dir)
     buyers = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = bought.join(bought.withColumnRenamed("item_id", "other"), "user_id").where("item_id != other")
+    sizes = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("size"))
+    is_long = F.col("size") > long_basket
+    short = bought.join(sizes.where(~is_long & (F.col("size") > 1)), "user_id").select("user_id", "item_id")
+    pairs = short.join(short.withColumnRenamed("item_id", "other"), "user_id").where("item_id != other")
     shared = pairs.groupBy("item_id", "other").agg(F.count(F.lit(1)).alias("shared"))
     alike = shared.join(buyers, "item_id").join(buyers.toDF("other", "m"), "other").select(
         "item_id", "other", (F.col("shared") / F.sqrt(F.col("n").cast("double") * F.col("m"))).cast("decimal(28,15)").alias("likeness"))
-    scores = bought.join(alike, "item_id").groupBy("user_id", F.col("other").alias("item_id")).agg(F.sum("likeness").alias("score"))
-    new = scores.join(bought, ["user_id", "item_id"], "left_anti").withColumn("score", F.round("score", 6).cast("double")).where("score > 0")
+    by_short = bought.join(alike, "item_id").select("user_id", F.col("other").alias("item_id"), "likeness")
+
+    long = bought.join(sizes.where(is_long), "user_id").select(F.col("user_id").alias("long_user"), "item_id")
+    places, weights, candidates = _from_long_baskets(bought, long, buyers, sizes, k)
+    scores = by_short.unionByName(candidates.withColumn("likeness", F.lit(0).cast("decimal(28,15)"))).groupBy("user_id", "item_id").agg(
+        F.sum("likeness").alias("by_short"))
+    new = scores.join(bought, ["user_id", "item_id"], "left_anti").join(places.select("item_id", "long_users", "n"), "item_id", "left")
+    scored = new.join(weights, ["user_id", "long_users"], "left").withColumn(
+        "score", F.round(F.col("by_short") + F.coalesce(_likeness(F.col("weight"), "n"), F.lit(0)), 6).cast("double")).where("score > 0")
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "item_id", "score")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "item_id", "score")
+
+
+def _from_long_baskets(bought: DataFrame, long: DataFrame, buyers: DataFrame, sizes: DataFrame, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the baskets ``long`` add to suggestions, without their item pairs.
+
+    Items in the same long baskets and with as many buyers form a group: long baskets add the same to each of them.
+
+    - places: ``item_id, long_users, n, place``, each item's group and its place there by id
+    - weights: ``user_id, long_users, weight``, what a user shares with the long baskets of a group
+    - candidates: ``user_id, item_id``, every item that long baskets alone can bring among a user's best ``k``. From
+      each group, a user needs only as many items as they can have bought and ``k`` more, and none from groups behind
+      that many better items.
+    """
+    in_group = Window.partitionBy("long_users", "n").orderBy("item_id")
+    places = long.groupBy("item_id").agg(F.sort_array(F.collect_set("long_user")).alias("long_users")).join(buyers, "item_id").withColumn(
+        "place", F.row_number().over(in_group))
+    groups = places.groupBy("long_users", "n").agg(F.count(F.lit(1)).alias("items"))
+
+    part = (1 / F.sqrt(F.col("n").cast("double"))).cast("decimal(20,18)")
+    near = bought.join(long.join(buyers, "item_id"), "item_id").where("user_id != long_user").groupBy("user_id", "long_user").agg(F.sum(part).alias("part"))
+    of_group = groups.select("long_users").distinct().withColumn("long_user", F.explode("long_users"))
+    weights = near.join(of_group, "long_user").groupBy("user_id", "long_users").agg(F.sum("part").alias("weight"))
+
+    needed = F.col("size") + k
+    better = Window.partitionBy("user_id").orderBy(F.desc("millionths")).rangeBetween(Window.unboundedPreceding, -1)
+    reached = weights.join(groups, "long_users").join(sizes, "user_id").withColumn(
+        "millionths", (F.round(_likeness(F.col("weight"), "n"), 6) * 1_000_000).cast("bigint")).withColumn(
+        "better", F.coalesce(F.sum("items").over(better), F.lit(0))).where(F.col("better") < needed)
+    candidates = reached.select("user_id", "long_users", "n", F.explode(F.sequence(F.lit(1), F.least("items", needed).cast("int"))).alias("place")).join(
+        places, ["long_users", "n", "place"]).select("user_id", "item_id")
+    return places, weights, candidates
 
 
 class FadingSum:
