@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlytics.operators.formats import decode_behavior, decode_clicks, decode_payments, decode_transactions
-from streamlytics.sources.topics import read_table
+from streamlytics.sources.topics import message_bit, message_block, read_table
 
 TOPIC_TABLES = ("txn_topic", "click_topic", "payment_topic", "behavior_topic")
 DECODERS = {
@@ -69,8 +69,8 @@ def message_blocks(checked: DataFrame) -> DataFrame:
 
     Copies of a message fall on the same bit.
     """
-    bit = F.expr("shiftleft(1L, cast(pmod(offset, 64) as int))")
-    return checked.groupBy("topic", "partition", F.shiftright("offset", 6).alias("block")).agg(
+    bit = message_bit()
+    return checked.groupBy("topic", "partition", message_block().alias("block")).agg(
         F.bit_or(bit).alias("found"), F.coalesce(F.bit_or(F.when(F.col("is_valid"), bit)), F.lit(0)).alias("valid"))
 
 

@@ -60,6 +60,17 @@ def test_click_counts_keep_late_clicks_of_an_open_window(spark, scratch_dir):
     assert (first.windowStart, first["count"]) == (T0, 4)
 
 
+def test_messages_that_follow_each_other_share_a_row_of_state(spark, scratch_dir):
+    clicks = [message('{"timestamp":"02-02-2026 10:00:00:000","page":"/a"}', i) for i in range(200)]
+    end = message('{"timestamp":"03-02-2026 10:00:00:000","page":"/a"}', 200)
+    spark.createDataFrame([*clicks, *clicks, end], TOPIC_SCHEMA).write.parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{scratch_dir}/in")
+    query = jobs.start_click_counts(stream, f"{scratch_dir}/c", f"{scratch_dir}/out", trigger=NOW)
+    query.awaitTermination()
+    assert max(step.numRowsUpdated for progress in query.recentProgress for step in progress.stateOperators) == 5
+    assert {r["count"] for r in spark.read.parquet(f"{scratch_dir}/out").collect()} >= {200}
+
+
 def test_payments_per_minute_close_each_window_once(spark, scratch_dir):
     times = ["02 10:00:01", "02 10:00:50", "02 10:00:20", "02 10:02:00", "02 10:00:30", "03 10:00:00", "04 10:00:00"]
     values = [f'{{"createTime":"2026-02-{t}","payPlatform":null}}' for t in times]
