@@ -17,12 +17,11 @@ from streamlytics.plans.payments import TIMED_PAYMENTS_SQL
 from streamlytics.plans.transactions import VALID_TRANSACTIONS_SQL
 
 
-def _archived(decode: Callable[..., Decoded], event_at: Callable[[], Column]) -> Callable[[DataFrame], Decoded]:
-    """A decoder for streams whose valid rows carry their event time as ``event_at``."""
+def _archived(decode: Callable[..., Decoded], event_at: Callable[[], Column]) -> Callable[[DataFrame], DataFrame]:
+    """A decoder for streams whose rows, valid and malformed, carry their event time as ``event_at``."""
 
-    def decoder(topic: DataFrame) -> Decoded:
-        decoded = decode(topic, dedupe=False)
-        return decoded._replace(valid=decoded.valid.withColumn("event_at", event_at()))
+    def decoder(topic: DataFrame) -> DataFrame:
+        return decode(topic, dedupe=False).both.withColumn("event_at", event_at())
 
     return decoder
 

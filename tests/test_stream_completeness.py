@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -97,6 +98,30 @@ def test_archive_keeps_each_message_once_by_event_day(spark, scratch_dir):
     assert [r.offset for r in spark.read.parquet(f"{scratch_dir}/out/quarantine/payments").collect()] == [3]
 
 
+def test_archive_keeps_no_row_of_state_per_message(spark, scratch_dir):
+    ended = []
+
+    def start(stream):
+        started = jobs.start_archive(stream, "transactions", f"{scratch_dir}/out", f"{scratch_dir}/c", NOW)
+        ended.extend(started if isinstance(started, list) else [started])
+        return started
+
+    def stored():
+        return sorted(r.offset for r in spark.read.parquet(f"{scratch_dir}/out/transactions").collect())
+
+    messages = [message(f"1,{i},2026-02-0{2 + i % 2} 10:00:00", i) for i in range(200)]
+    feed(spark, scratch_dir, TOPIC_SCHEMA, [messages[:150], messages[100:] + [message("bad", 200)]], start)
+    assert stored() == list(range(200))
+    assert not [step for query in ended for progress in query.recentProgress for step in progress.stateOperators]
+    # As after a crash before the commit: the second micro-batch is written again.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{scratch_dir}/c/transactions/commits/{name}")
+    start(spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{scratch_dir}/in")).awaitTermination()
+    assert ended[-1].recentProgress
+    assert stored() == list(range(200))
+    assert spark.read.parquet(f"{scratch_dir}/out/quarantine/transactions").count() == 1
+
+
 def test_transactions_are_published_as_keyed_messages(spark, scratch_dir):
     feed(spark, scratch_dir, TOPIC_SCHEMA, [[message("7,-5,2026-02-02 10:00:00.250", 0), message("x", 1)]],
          lambda s: jobs.start_transaction_messages(s, f"{scratch_dir}/c", folder=f"{scratch_dir}/out", trigger=NOW))
