@@ -16,28 +16,34 @@ from streamlytics.streaming.jobs import BatchSink, distinct_stream_messages, sta
 def start_hot_items(rows: DataFrame, path: str, checkpoint: str, k: int = 3, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Rank the ``k`` items viewed most in each hour, every five minutes, from a stream of decoded behaviour rows.
 
-    ``path/batch=<n>`` holds the rankings of all hours after micro-batch ``n``. Views only grow, so an item that rises
-    into a ranking is among the new totals, and the ranking before is all that is needed of the past.
+    ``path/rankings/batch=<n>`` holds the rankings of the hours that micro-batch ``n`` changed, and ``path/steps`` the
+    views of each item by micro-batch and five-minute step. An hour is counted again from its steps when views of it
+    arrive, however late.
     """
-    hours = F.window("transaction_time", "1 hour", "5 minutes").alias("_w")
-    totals = rows.where(F.col("behavior") == "pv").groupBy(hours, "item_id").agg(F.count(F.lit(1)).alias("views")).select(
-        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "item_id", "views")
+    views = rows.where(F.col("behavior") == "pv").select("transaction_time", "item_id")
 
     def rank(batch: DataFrame, number: int) -> None:
-        if number:
-            batch = batch.unionByName(batch.sparkSession.read.parquet(f"{path}/batch={number - 1}").drop("rank"))
-        latest = batch.groupBy("window_start", "window_end", "item_id").agg(F.max("views").alias("views"))
+        counts = batch.groupBy(F.window("transaction_time", "5 minutes").start.alias("step"), "item_id").agg(F.count(F.lit(1)).alias("views"))
+        counts.write.mode("overwrite").parquet(f"{path}/steps/batch={number}")
+        stored = batch.sparkSession.read.schema("step timestamp, item_id long, views long, batch int").parquet(f"{path}/steps")
+        steps = stored.where(F.col("batch") <= number)
+        hours = F.window("step", "1 hour", "5 minutes").start.alias("window_start")
+        changed = steps.where(F.col("batch") == number).select("step").distinct().select(hours).distinct()
+        totals = steps.select(hours, "item_id", "views").join(changed, "window_start", "left_semi").groupBy("window_start", "item_id").agg(
+            F.sum("views").alias("views"))
         best = Window.partitionBy("window_start").orderBy(F.desc("views"), "item_id")
-        ranked = latest.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-        ranked.select("window_start", "window_end", "rank", "item_id", "views").write.mode("overwrite").parquet(f"{path}/batch={number}")
+        ranked = totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).withColumn(
+            "window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+        ranked.select("window_start", "window_end", "rank", "item_id", "views").write.mode("overwrite").parquet(f"{path}/rankings/batch={number}")
 
-    return start_batches(totals, rank, checkpoint, "update", trigger)
+    return start_batches(views, rank, checkpoint, trigger=trigger)
 
 
 def hot_items(spark: SparkSession, path: str) -> DataFrame:
     """The latest rankings that :func:`start_hot_items` wrote to ``path``."""
-    rankings = spark.read.parquet(path)
-    return rankings.where(F.col("batch") == (rankings.agg(F.max("batch")).first()[0])).drop("batch")
+    rankings = spark.read.parquet(f"{path}/rankings")
+    latest = rankings.groupBy("window_start").agg(F.max("batch").alias("batch"))
+    return rankings.join(latest, ["window_start", "batch"], "left_semi").drop("batch")
 
 
 def start_user_profiles(topic: DataFrame, sink: BatchSink, checkpoint: str, trigger: Mapping[str, object] | None = None,

@@ -46,6 +46,19 @@ def test_reports_in_two_pieces(spark, data_dirs, scratch_dir):
     assert_same(stored_documents(spark, f"{scratch_dir}/users", columns).drop("_id"), con, reports.USER_PROFILES_SQL)
 
 
+def test_hot_items_recount_late_hours_without_state(spark, scratch_dir):
+    pieces = ([("10:01", 1), ("10:02", 2), ("12:00", 3)], [("10:04", 2)])  # the last view comes two hours late
+    for piece in pieces:
+        rows = spark.createDataFrame([(f"2026-02-02 {time}:00", item, "pv") for time, item in piece], "at string, item_id long, behavior string")
+        rows.select(F.to_timestamp("at").alias("transaction_time"), "item_id", "behavior").write.mode("append").parquet(f"{scratch_dir}/rows")
+        stream = spark.readStream.schema("transaction_time timestamp, item_id long, behavior string").parquet(f"{scratch_dir}/rows")
+        query = shoppers.start_hot_items(stream, f"{scratch_dir}/hot", f"{scratch_dir}/checkpoint", k=1, trigger=TRIGGER)
+        query.awaitTermination()
+        assert not [step for progress in query.recentProgress for step in progress.stateOperators]
+    got = shoppers.hot_items(spark, f"{scratch_dir}/hot").collect()
+    assert sorted((r.item_id, r.views) for r in got) == [(2, 2)] * 12 + [(3, 1)] * 12
+
+
 def test_failed_write_leaves_the_index_as_it_was(spark, scratch_dir):
     def store(rows, batch_id):
         store_bulk(bulk_bodies(bulk_actions(rows, "idx", F.col("id"), ["id", "v"]), 2), f"{scratch_dir}/index", batch_id)
