@@ -122,6 +122,37 @@ def test_a_streamed_fold_equals_its_batch_form(spark, scratch_dir, replayed):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("large_key", [0, 20, 1000])
+def test_a_streamed_fold_carries_every_key_and_cuts_only_large_ones(spark, scratch_dir, monkeypatch, large_key):
+    """Made-up letters joined in order; key 7 has over 20 rows in two micro-batches, the null key pauses for one."""
+    cut = []
+
+    def watched(rows, *fold, **more):
+        cut.append({row.key for row in rows.where(~more["whole"]).select("key").distinct().collect()})
+        return running_fold(rows, *fold, **more)
+
+    monkeypatch.setattr("streamlytics.streaming.folds.running_fold", watched)
+    rows = [(i, 7 if i % 4 else (None if i % 8 else 1), chr(97 + i % 26)) for i in range(100)]
+    pieces = [rows[:40], [row for row in rows[40:50] if row[1] is not None], rows[50:]]
+
+    def start(stream):
+        return start_running_fold(
+            stream, ["key"], ["seq"], seq_chunk("seq", 8), {"letters": F.col("letter")}, lambda earlier, later: (earlier[0] + later[0],),
+            lambda batch, number: batch.write.mode("overwrite").parquet(f"{scratch_dir}/out/batch={number}"),
+            f"{scratch_dir}/carried", f"{scratch_dir}/checkpoint", {"availableNow": True}, large_key=large_key)
+
+    in_pieces(spark, pieces, "seq long, key long, letter string", scratch_dir, start)
+    so_far, want = {}, []
+    for seq, key, letter in (row for piece in pieces for row in piece):
+        want.append((seq, key, letter, so_far.get(key), so_far.get(key, "") + letter))
+        so_far[key] = want[-1][-1]
+    got = spark.read.parquet(f"{scratch_dir}/out").select("seq", "key", "letter", "before_letters", "after_letters").collect()
+    assert sorted(map(tuple, got), key=lambda row: row[0]) == want
+    assert cut == {0: [{None, 1, 7}, {1, 7}, {None, 1, 7}], 20: [{7}, set(), {7}], 1000: [set()] * 3}[large_key]
+    carried = spark.read.parquet(f"{scratch_dir}/carried/batch=2").collect()
+    assert sorted(map(tuple, carried), key=repr) == sorted(so_far.items(), key=repr)
+
+
 def test_a_named_table_grows_with_its_stream_and_is_followed_as_one(spark, scratch_dir):
     name, found = f"letters_{os.path.basename(scratch_dir).replace('-', '_')}", []
     once = {"availableNow": True}
