@@ -122,6 +122,24 @@ def test_archive_keeps_no_row_of_state_per_message(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/out/quarantine/transactions").count() == 1
 
 
+def test_overspending_decodes_each_message_once(spark, scratch_dir, capsys):
+    values = ["1,3000,2026-02-02 10:00:00", "bad", "1,3000,2026-02-02 10:00:00", None, "1,3000,2026-02-02 10:00:00", "2,5501,2026-02-02 10:00:00"]
+    rows = [message(value, i) if value else (None, None, *message("", i)[2:]) for i, value in enumerate(values)]
+    ended = []
+
+    def start(stream):
+        ended.append(jobs.start_overspending_alerts(stream, f"{scratch_dir}/out", f"{scratch_dir}/c", NOW))
+        return ended[-1]
+
+    feed(spark, scratch_dir, TOPIC_SCHEMA, [rows[:3] * 2, rows[1:] * 2], start)
+    alerts = spark.read.parquet(f"{scratch_dir}/out").collect()
+    assert sorted((r.offset, r.account_id, int(r.excess)) for r in alerts) == [(4, 1, 7500), (5, 2, 5001)]
+    capsys.readouterr()
+    ended[-1].explain()
+    decoding = [line for line in capsys.readouterr().out.splitlines() if "RLIKE(" in line and "FileScan" not in line]
+    assert len(decoding) == 1 and "Project [" in decoding[0]
+
+
 def test_transactions_are_published_as_keyed_messages(spark, scratch_dir):
     feed(spark, scratch_dir, TOPIC_SCHEMA, [[message("7,-5,2026-02-02 10:00:00.250", 0), message("x", 1)]],
          lambda s: jobs.start_transaction_messages(s, f"{scratch_dir}/c", folder=f"{scratch_dir}/out", trigger=NOW))
