Add up running sums by group of keys in running_sum_stream

Symptom: running_sum_stream spent nearly all of its time in Python, though a micro-batch has only a few new rows for most keys.
Evidence: over 620,000 rows with 20,000 keys it took 22,437 CPU seconds a GB, 21,747 of them in Python: Spark hands over rows and state key by key, which costs milliseconds each time.
Fix: keys are dealt to 1,024 groups, and a group's totals share one state. Checkpoints of the earlier form can't be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1634 -> 726 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5389 -> 1198 s, shuffle 0.55 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.88 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 67 -> 101 MB; with hot keys, at 1 GB of input CPU 1766 -> 801 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.64 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -1,8 +1,8 @@
 """Keyed streaming state: running folds and event-time timers.
 
-Each operator groups a stream by key and runs a pandas function with
-``applyInPandasWithState``: Spark hands it every row of the key in the
-micro-batch (as Arrow batches) together with the key's checkpointed state.
+Each operator groups a stream by key (running sums: by group of keys) and runs a pandas function with
+``applyInPandasWithState``: Spark hands it every row of the group in the
+micro-batch (as Arrow batches) together with the group's checkpointed state.
 Rows are sorted by the operator's order column inside the function, since a
 micro-batch has no order of its own. State survives restarts through the
 query's checkpoint.
@@ -14,7 +14,6 @@ current totals should use an update-mode aggregate instead.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -33,34 +32,39 @@ def _exact(pairs: DataFrame) -> DataFrame:
     return pairs.select("seq", "key", F.coalesce("value", F.lit(0).cast("long")).alias("value"), F.col("value").isNotNull().alias("present"))
 
 
-def _checked_cumsum(start: int | None, rows: pd.DataFrame) -> pd.Series:
-    """Running total from ``start``; null until the first non-null term; overflow raises."""
-    totals = list(accumulate(rows["value"].tolist(), initial=start or 0))[1:]
-    if any(not -(2**63) <= total < 2**63 for total in totals):
-        raise ArithmeticError("running sum overflows BIGINT")
-    seen = (rows["present"].cumsum().to_numpy() > 0) | (start is not None)
-    return pd.Series(totals, dtype="Int64").where(seen, pd.NA)
+def _checked_cumsum(totals: dict[int, int], rows: pd.DataFrame) -> pd.Series:
+    """Running total of each row's key, carried on in ``totals``; null until the key's first non-null term; overflow raises."""
+    keys, sums = rows["key"].fillna(0).astype("int64"), []  # rows without a key have a group of their own
+    for key, value, present in zip(keys, rows["value"], rows["present"], strict=True):
+        if present:
+            totals[key] = totals.get(key, 0) + value
+            if not -(2**63) <= totals[key] < 2**63:
+                raise ArithmeticError("running sum overflows BIGINT")
+        sums.append(totals.get(key))
+    return pd.Series(sums, dtype="Int64")
 
 
-def _running_sum_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _running_sum_fn(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = _rows(batches).sort_values("seq", kind="stable")
-    start = state.get[0] if state.exists else None
-    sums = _checked_cumsum(start, rows)
-    last = sums.iloc[-1] if len(sums) else pd.NA
-    if not pd.isna(last):
-        state.update((int(last),))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "key": rows["key"].to_numpy(), "running_sum": sums.array})
+    totals = dict(zip(*state.get, strict=True)) if state.exists else {}
+    sums = _checked_cumsum(totals, rows)
+    if totals:
+        state.update((list(totals), list(totals.values())))
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "key": rows["key"].astype("Int64").array, "running_sum": sums.array})
 
 
-def running_sum_stream(pairs: DataFrame) -> DataFrame:
+def running_sum_stream(pairs: DataFrame, groups: int = 1024) -> DataFrame:
     """Per-key running total of ``value`` in ``seq`` order, one row out per row in.
 
-    State holds the key's total so far (absent until the first non-null value).
+    Keys are dealt to ``groups`` groups, a number that must stay the same for a checkpoint: calling Python costs far more
+    than adding up a key's few new rows. A group's state holds the totals of its keys so far (absent until a key's first
+    non-null value).
     """
-    return _exact(pairs).groupBy("key").applyInPandasWithState(
+    group = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(groups)))
+    return _exact(pairs).withColumn("key_group", group).groupBy("key_group").applyInPandasWithState(
         _running_sum_fn,
         outputStructType="seq long, key long, running_sum long",
-        stateStructType="total long",
+        stateStructType="keys array<long>, totals array<long>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -182,6 +182,23 @@ def test_keyed_state_is_exact_beside_nulls(spark, scratch_dir):
         feed(spark, folder, schema, [PAIRS[6:]], lambda s: jobs.start_append(state.running_sum_stream(s), f"{folder}/out", f"{folder}/c", NOW))
 
 
+def test_running_sums_of_a_group_share_one_state_but_not_their_total(spark, scratch_dir):
+    # Made-up pairs: each key takes turns; some keys and values are null.
+    pairs = [(i, None if i % 50 == 7 else i % 50 - 20, None if i % 50 == i // 50 or i % 50 == 3 else BIG + i) for i in range(300)]
+    ended = []
+
+    def start(stream):
+        ended.append(jobs.start_append(state.running_sum_stream(stream, groups=2), f"{scratch_dir}/out", f"{scratch_dir}/c", NOW))
+        return ended[-1]
+
+    schema = "seq long, key long, value long"
+    feed(spark, scratch_dir, schema, [pairs[:120], pairs[120:121], pairs[121:]], start)
+    want = running_sum(spark.createDataFrame(pairs, schema)).collect()
+    got = spark.read.parquet(f"{scratch_dir}/out").select("seq", "key", "running_sum").collect()
+    assert sorted(got) == sorted(want)
+    assert ended[-1].recentProgress[-1].stateOperators[0].numRowsTotal == 3  # that of null keys too
+
+
 PAYMENTS = {
     '{"orderId":1}': True, ' {"orderId":1}\n': True, '{"orderId":1,"extra":{"createTime":5}}': True, "{}": True,
     '{"createTime":null,"payAmount":3,"payPlatform":0}': True, '{"payAmount":1.5e3}': True,
